@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from storepulse.plans import catalog, conversion, engagement, revenue, timeofday
+from storepulse.plans import catalog, conversion, engagement, quality, revenue, timeofday
 from tests.compare import check_against_sql
 from tests.conftest import duck
 
@@ -45,3 +45,24 @@ CASES = {
 def test_matches_sql(spark, sf_mid, name):
     run, sql = CASES[name]
     check_against_sql(run(spark, sf_mid), duck(sf_mid), sql, rel=1e-9)
+
+
+
+
+QUALITY_CASES = {
+    "activity_dedup": (quality.run_activity_dedup, quality.ACTIVITY_DEDUP_SQL),
+    "duplicate_transactions": (quality.run_duplicate_transactions, quality.DUPLICATE_TRANSACTIONS_SQL),
+    "redelivered_activity": (quality.run_redelivered_activity, quality.REDELIVERED_ACTIVITY_SQL),
+    "late_arrivals_daily": (quality.run_late_arrivals_daily, quality.LATE_ARRIVALS_DAILY_SQL),
+    "column_null_profile": (quality.run_column_null_profile, quality.COLUMN_NULL_PROFILE_SQL),
+    "category_spellings": (quality.run_category_spellings, quality.CATEGORY_SPELLINGS_SQL),
+    "orphan_product_references": (quality.run_orphan_product_references,
+                                  quality.ORPHAN_PRODUCT_REFERENCES_SQL),
+    "category_mismatch_sales": (quality.run_category_mismatch_sales, quality.CATEGORY_MISMATCH_SALES_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(QUALITY_CASES))
+def test_quality_matches_sql(spark, sf_mid, name):
+    run, sql = QUALITY_CASES[name]
+    check_against_sql(run(spark, sf_mid), duck(sf_mid), sql)
