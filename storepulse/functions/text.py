@@ -50,11 +50,12 @@ def unquote(field: Column) -> Column:
 def split_quoted(line: Column, drop_trailing: bool = True) -> Column:
     """Split a CSV line on commas outside double quotes.
 
-    Each field is trimmed of surrounding spaces and then unquoted.  With
-    ``drop_trailing`` the empty fields at the end of the line are dropped.
+    Each field is unquoted and its value trimmed of surrounding spaces (spaces
+    around the quotes go too).  With ``drop_trailing`` the empty fields at the
+    end of the line are dropped.
     """
     fields = F.transform(F.split(line, COMMA_OUTSIDE_QUOTES, -1),
-                         lambda f: unquote(F.trim(f)))
+                         lambda f: F.trim(unquote(F.trim(f))))
     return drop_trailing_empty(fields) if drop_trailing else fields
 
 
