@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -36,10 +38,13 @@ def shared_dir(spark: SparkSession) -> str:
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
     Jobs that write tables need it; a machine-local temporary folder would not
-    survive the loss of an executor.
+    survive the loss of an executor, so on a cluster an unset folder is an
+    error.  In local mode the driver is the whole cluster, and a fresh
+    temporary folder is set as the checkpoint folder instead.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="storepulse-local-"))
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
