@@ -75,3 +75,25 @@ def whole_seconds(start: Column, end: Column) -> Column:
 def money_total(col: Column) -> Column:
     """An exact money sum widened to decimal(38,2)."""
     return col.cast(MONEY_TOTAL)
+
+
+_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a datetime, with no time-zone conversion."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def ntz_as_instant(ts: Column) -> Column:
+    """A zone-less time as the instant with the same UTC wall clock.
+
+    Event-time watermarks need instants; going through epoch microseconds keeps
+    the session time zone (and its daylight-saving gaps) out of it.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), ts))
+
+
+def instant_as_ntz(ts: Column) -> Column:
+    """The inverse of ``ntz_as_instant``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(_EPOCH_NTZ))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from storepulse.operators.latest import earliest_per_key
+from storepulse.operators.latest import earliest_per_key, latest_per_key
 
 BATCH = "batch"
 
@@ -51,3 +51,33 @@ def append_first_arrivals(spark: SparkSession, rows: DataFrame, path: str, key:
         seen = existing.where(F.col(BATCH) < batch_id).select(*key)
         first = first.join(seen, list(key), "left_anti")
     overwrite_batch(first, path, batch_id)
+
+
+def bucket_of(key: Sequence[str], buckets: int) -> Column:
+    """A stable bucket number for a key, used to rewrite only touched parts of a table."""
+    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+
+
+def upsert(spark: SparkSession, updates: DataFrame, path: str, key: Sequence[str], version: str,
+           partition_by: str) -> DataFrame:
+    """Merge ``updates`` into the keyed table at ``path``: per key, the greatest ``version`` wins.
+
+    Only the partitions (``partition_by``, a function of the key) touched by
+    the updates are read and rewritten; a semi join on the partition column
+    lets dynamic partition pruning skip the rest.  Applying the same updates
+    again, or in another order, gives the same table.  Returns the rewritten
+    partitions.
+    """
+    from storepulse.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    rows = updates
+    existing = read_batches(spark, path)
+    if existing is not None:
+        touched = updates.select(partition_by).distinct()
+        rows = existing.join(touched, partition_by, "left_semi").unionByName(updates)
+    keys = list(dict.fromkeys([*key, partition_by]))
+    merged = latest_per_key(rows, keys, [version]).checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_by).parquet(path))
+    return merged

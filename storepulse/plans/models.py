@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.functions.values import activity_kind, money_total
+from storepulse.functions.values import activity_kind, money_total, ntz_literal
 from storepulse.plans.catalog import catalog_current
 from storepulse.plans.quality import category_spellings
 from storepulse.session import ensure_checkpoint_dir
@@ -124,7 +124,7 @@ def propensity_features(activity: DataFrame, transactions: DataFrame,
     label is 1 when the user has a sale on or after the cut-off.  Features use
     only rows whose event time is before the cut-off.
     """
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = ntz_literal(cutoff)
     kind = activity_kind(F.col("activity_type"))
     before = activity.where(F.col("user_id").isNotNull() & (F.col("activity_ts") < cut))
     acts = before.groupBy("user_id").agg(

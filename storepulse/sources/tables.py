@@ -47,3 +47,10 @@ class Store:
     @cached_property
     def landing(self) -> DataFrame:
         return read_table(self.spark, self.root, LANDING)
+
+# Schemas of the two fact tables, for readers that need them up front (streams).
+ACTIVITY_SCHEMA = ("log_id bigint, user_id bigint, activity_type string, product_id bigint, "
+                   "activity_ts timestamp_ntz, ingested_at timestamp_ntz")
+TRANSACTIONS_SCHEMA = ("transaction_id bigint, user_id bigint, category string, product_id bigint, "
+                       "quantity int, revenue decimal(18,2), transaction_ts timestamp_ntz, "
+                       "ingested_at timestamp_ntz")
