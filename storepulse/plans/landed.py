@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.text import field, split_plain, strip_cr
@@ -117,49 +117,48 @@ def engagement_levels_job(landing: DataFrame, out: str | None = None, k: int = 1
 
 @dataclass
 class JobResult:
-    """A job's result and the counts it observed while running."""
+    """A job's result and, when it wrote reports, a one-row count of skipped lines."""
     result: DataFrame
-    observation: Observation | None = None
+    skipped: DataFrame | None = None
 
 
-def landed_product_conversion(landing: DataFrame, obs: Observation | None = None) -> DataFrame:
-    """Per product id text: interactions, sales, rate, revenue, latest sale's category.
+def landed_sales_by_product(landing: DataFrame) -> DataFrame:
+    """Transaction lines with at least 6 fields, reduced per (product, category, readable).
 
-    With ``obs``, the transaction lines that are wide enough but carry
-    unreadable revenue are counted as ``unreadable_revenue`` on the same scan.
+    ``readable`` tells whether field 6 is a finite number; keeping the
+    unreadable lines as their own groups lets one small aggregate feed both the
+    result and the count of skipped lines.
     """
+    txn = quoted_fields(landing, "transactions")
+    fs = F.col("fields")
+    lines = (txn.where(~is_header(fs, TRANSACTIONS_HEADER) & (F.size(fs) >= 6))
+             .select(field(fs, 4).alias("product_id"), field(fs, 3).alias("category"),
+                     parse_money(field(fs, 6)).alias("revenue"), parse_time(field(fs, 7)).alias("ts")))
+    return (lines.groupBy("product_id", "category", F.col("revenue").isNotNull().alias("readable"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("revenue"), F.max("ts").alias("latest")))
+
+
+def landed_product_conversion(landing: DataFrame, sales_by_product: DataFrame | None = None) -> DataFrame:
+    """Per product id text: interactions, sales, rate, revenue, latest sale's category."""
     acts = quoted_fields(landing, "activity")
     acts = acts.where(~is_header(F.col("fields"), ACTIVITY_HEADER) & (F.size("fields") >= 4))
     interactions = (acts.select(field(F.col("fields"), 4).alias("product_id"))
                     .where(F.col("product_id") != "")
                     .groupBy("product_id").agg(F.count(F.lit(1)).alias("interactions")))
-    txn = quoted_fields(landing, "transactions")
-    txn = txn.where(~is_header(F.col("fields"), TRANSACTIONS_HEADER))
-    fs = F.col("fields")
-    sales_lines = txn.select(
-        field(fs, 4).alias("product_id"), field(fs, 3).alias("category"),
-        parse_money(field(fs, 6)).alias("revenue"), parse_time(field(fs, 7)).alias("ts"),
-        (F.size(fs) >= 6).alias("wide"))
-    if obs is not None:
-        sales_lines = sales_lines.observe(
-            obs, F.count_if(F.col("wide") & F.col("revenue").isNull()).alias("unreadable_revenue"))
-    valid = sales_lines.where(F.col("wide") & (F.col("product_id") != "") & F.col("revenue").isNotNull())
-    per_category = (valid.groupBy("product_id", "category")
-                    .agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("revenue"),
-                         F.max("ts").alias("latest")))
+    per_category = sales_by_product if sales_by_product is not None else landed_sales_by_product(landing)
+    per_category = per_category.where(F.col("readable") & (F.col("product_id") != ""))
     latest_key = F.when(F.col("category").isNotNull() & (F.col("category") != ""),
                         F.struct(F.col("latest").isNotNull(), F.col("latest"), F.col("category")))
     sales = (per_category.groupBy("product_id")
              .agg(F.max_by("category", latest_key).alias("category"),
                   F.sum("n").alias("sales"), money_total(F.sum("revenue")).alias("total_revenue")))
     joined = interactions.join(sales, "product_id", "full")
-    result = joined.select(
+    return joined.select(
         "product_id", "category",
         F.coalesce("interactions", F.lit(0)).alias("interactions"),
         F.coalesce("sales", F.lit(0)).alias("sales"),
         ratio_or_zero(F.col("sales"), F.col("interactions")).alias("conversion_rate"),
         F.coalesce("total_revenue", F.lit(0).cast("decimal(38,2)")).alias("total_revenue"))
-    return result
 
 
 def product_conversion_job(landing: DataFrame, out: str | None = None,
@@ -167,19 +166,21 @@ def product_conversion_job(landing: DataFrame, out: str | None = None,
     """The conversion job over landed files, with a per-product text report.
 
     Report lines read ``product<TAB>category, ConversionRate: r, <label>: revenue``
-    ordered by product id as text.  Transaction lines with unreadable revenue
-    are counted (``unreadable_revenue``) on the same scan as the report.
+    ordered by product id as text, in ``out``/report; the number of
+    transaction lines skipped for unreadable revenue goes to ``out``/skipped.
     """
     if not out:
         return JobResult(landed_product_conversion(landing))
-    obs = Observation("unreadable_revenue")
-    result = _materialize(landed_product_conversion(landing, obs))
+    by_product = _materialize(landed_sales_by_product(landing))
+    skipped = _skipped(by_product.where(~F.col("readable")), "unreadable_revenue")
+    result = _materialize(landed_product_conversion(landing, by_product))
     text = F.concat(F.coalesce("category", F.lit("")), F.lit(", ConversionRate: "),
                     F.col("conversion_rate").cast("string"), F.lit(f", {revenue_label}: "),
                     F.col("total_revenue").cast("string"))
     write_text_report(result.select("product_id", tab_line(F.col("product_id"), text)),
-                      out, ["product_id"])
-    return JobResult(result, obs)
+                      out + "/report", ["product_id"])
+    skipped.write.mode("errorifexists").json(out + "/skipped")
+    return JobResult(result, skipped)
 
 
 def category_conversion_job(landing: DataFrame, out: str | None = None) -> DataFrame:
@@ -239,45 +240,50 @@ def category_hourly_purchases_job(landing: DataFrame, out: str | None = None) ->
 
 # ---------------------------------------------------------------- revenue jobs
 
-def landed_top_products(landing: DataFrame, n: int = 3, obs: Observation | None = None) -> DataFrame:
-    """Top ``n`` products by revenue per landed-catalog category.
+def landed_revenue_by_product(landing: DataFrame) -> DataFrame:
+    """Non-header transaction lines reduced per (product, ok).
 
-    With ``obs``, non-header transaction lines that are too short or carry
-    unreadable revenue are counted as ``unparsable_lines`` on the same scan.
+    ``ok`` lines have at least 6 fields and a finite number in field 6; the
+    others are the unparsable lines, kept as their own groups for counting.
     """
-    catalog = latest_per_key(parse_catalog(landing), ["product_id"], ["file_name", "line_no"])
-    catalog = catalog.where(F.col("category").isNotNull() & (F.col("category") != ""))
     lines = quoted_fields(landing, "transactions", drop_trailing=False)
     fs = F.col("fields")
-    sales = (lines.where(~is_header(fs, TRANSACTIONS_HEADER))
-             .select(field(fs, 4).alias("product_id"), parse_money(field(fs, 6)).alias("revenue"),
-                     (F.size(fs) >= 6).alias("wide")))
-    if obs is not None:
-        sales = sales.observe(
-            obs, F.count_if(~(F.col("wide") & F.col("revenue").isNotNull())).alias("unparsable_lines"))
-    totals = (sales.where(F.col("wide") & F.col("revenue").isNotNull())
-              .groupBy("product_id").agg(money_total(F.sum("revenue")).alias("total_revenue")))
+    rows = (lines.where(~is_header(fs, TRANSACTIONS_HEADER))
+            .select(field(fs, 4).alias("product_id"), parse_money(field(fs, 6)).alias("revenue"),
+                    (F.size(fs) >= 6).alias("wide")))
+    ok = F.col("wide") & F.col("revenue").isNotNull()
+    return (rows.groupBy(F.when(ok, F.col("product_id")).alias("product_id"), ok.alias("ok"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("revenue")))
+
+
+def landed_top_products(landing: DataFrame, n: int = 3, revenue_by_product: DataFrame | None = None) -> DataFrame:
+    """Top ``n`` products by revenue per landed-catalog category."""
+    catalog = latest_per_key(parse_catalog(landing), ["product_id"], ["file_name", "line_no"])
+    catalog = catalog.where(F.col("category").isNotNull() & (F.col("category") != ""))
+    per_product = revenue_by_product if revenue_by_product is not None else landed_revenue_by_product(landing)
+    totals = per_product.where("ok").select("product_id", money_total(F.col("revenue")).alias("total_revenue"))
     ranked = top_n_per_group(totals.join(catalog, "product_id"), ["category"],
                              [F.desc("total_revenue"), F.asc("product_id")], n, rank_col="revenue_rank")
-    result = ranked.select("category", "product_id", "product_name", "total_revenue", "price",
-                           F.col("revenue_rank").cast("int"))
-    return result
+    return ranked.select("category", "product_id", "product_name", "total_revenue", "price",
+                         F.col("revenue_rank").cast("int"))
 
 
 def category_top_products_job(landing: DataFrame, out: str | None = None, n: int = 3) -> JobResult:
     """The revenue job: totals per product joined to the landed catalog, top ``n`` per category.
 
-    Given ``out`` it writes ``out``/parts (keyed JSON, one category per file)
-    and ``out``/merged (one CSV), and counts unparsable transaction lines.
+    Given ``out`` it writes ``out``/parts (keyed JSON, one category per file),
+    ``out``/merged (one CSV) and ``out``/skipped (the unparsable line count).
     """
     if not out:
         return JobResult(landed_top_products(landing, n))
-    obs = Observation("unparsable_lines")
-    result = _materialize(landed_top_products(landing, n, obs))
+    by_product = _materialize(landed_revenue_by_product(landing))
+    skipped = _skipped(by_product.where(~F.col("ok")), "unparsable_lines")
+    result = _materialize(landed_top_products(landing, n, by_product))
     write_keyed_json(result, out + "/parts", "category", ["product_name", "total_revenue", "price"],
                      [F.desc("total_revenue"), F.asc("product_id")])
     write_merged_csv(result, out + "/merged")
-    return JobResult(result, obs)
+    skipped.write.mode("errorifexists").json(out + "/skipped")
+    return JobResult(result, skipped)
 
 
 def top_products_csv_export(spark: SparkSession, parts: str, out: str | None = None
@@ -298,6 +304,11 @@ def top_products_csv_export(spark: SparkSession, parts: str, out: str | None = N
 
 # ---------------------------------------------------------------- helpers
 
+def _skipped(groups: DataFrame, name: str) -> DataFrame:
+    """One row, one column ``name``: the lines counted in ``groups`` (column n)."""
+    return groups.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias(name))
+
+
 def _materialize(df: DataFrame) -> DataFrame:
     """Compute a small job result once, so the report and the caller share it."""
     ensure_checkpoint_dir(df.sparkSession)

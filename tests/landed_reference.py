@@ -228,3 +228,23 @@ def top_products_job(lines, n=3):
         for rank, (t, p) in enumerate(items[:n], 1):
             out.append((cat, p, cur[p][0], t, cur[p][2], rank))
     return out
+
+
+def unreadable_revenue_lines(lines):
+    n = 0
+    for r in of_kind(lines, "transactions"):
+        fs = quoted(r["line"])
+        if fs and fs[0] != "TransactionID" and len(fs) >= 6 and parse_money(fs[5]) is None:
+            n += 1
+    return n
+
+
+def unparsable_transaction_lines(lines):
+    n = 0
+    for r in of_kind(lines, "transactions"):
+        fs = quoted(r["line"], drop_trailing=False)
+        if fs[0] == "TransactionID":
+            continue
+        if len(fs) < 6 or parse_money(fs[5]) is None:
+            n += 1
+    return n

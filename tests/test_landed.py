@@ -45,3 +45,27 @@ def test_landed_matches_reference(landing, name):
     df, lines = landing
     build, expected = CASES[name]
     assert_same_rows(spark_rows(build(df)), py_rows(expected(lines)))
+
+
+def test_skipped_line_counts(spark, landing):
+    from storepulse.session import run_folder
+    df, lines = landing
+    conv = landed.product_conversion_job(df, run_folder(spark, "test_conversion_job"))
+    assert conv.skipped.first()["unreadable_revenue"] == ref.unreadable_revenue_lines(lines)
+    top = landed.category_top_products_job(df, run_folder(spark, "test_top_products_job"))
+    assert top.skipped.first()["unparsable_lines"] == ref.unparsable_transaction_lines(lines)
+
+
+def test_reports_are_written_in_order(spark, landing):
+    from storepulse.session import run_folder
+    df, lines = landing
+    out = run_folder(spark, "test_engaged_users_job")
+    result = landed.engaged_users_job(df, out)
+    text = [r.value for r in spark.read.text(out).collect()]
+    assert text == [f"{u}\t{n}" for u, n in ref.engaged_users_job(lines)]
+    assert [tuple(r) for r in result.collect()] == ref.engaged_users_job(lines)
+    out = run_folder(spark, "test_peak_hour_job")
+    landed.category_peak_hour_job(df, out)
+    text = [r.value for r in spark.read.text(out).collect()]
+    want = sorted(ref.peak_hour_job(lines))
+    assert text == [f"{c}\tMost Popular Hour: {h} with {n} purchases" for c, h, n in want]
