@@ -41,10 +41,16 @@ CASES = {
 }
 
 
+SCALES = ["sf0.01", "odd"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_sql(spark, sf_mid, name):
+def test_matches_sql(spark, scale, name):
+    from tests.conftest import data_root
+    root = data_root(scale)
     run, sql = CASES[name]
-    check_against_sql(run(spark, sf_mid), duck(sf_mid), sql, rel=1e-9)
+    check_against_sql(run(spark, root), duck(root), sql, rel=1e-9)
 
 
 
@@ -62,7 +68,10 @@ QUALITY_CASES = {
 }
 
 
+@pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(QUALITY_CASES))
-def test_quality_matches_sql(spark, sf_mid, name):
+def test_quality_matches_sql(spark, scale, name):
+    from tests.conftest import data_root
+    root = data_root(scale)
     run, sql = QUALITY_CASES[name]
-    check_against_sql(run(spark, sf_mid), duck(sf_mid), sql)
+    check_against_sql(run(spark, root), duck(root), sql)
