@@ -29,8 +29,8 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     row is cheap.  file_name is relative to ``root``.
     """
     base = root.rstrip("/")
-    files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-             .option("pathGlobFilter", "*.csv").text(base + "/landing")
+    files = (spark.read.text(base + "/landing", wholetext=True, recursiveFileLookup=True,
+                             pathGlobFilter="*.csv")
              .select(F.col("_metadata.file_path").alias("path"), "value"))
     rel = F.regexp_extract(F.col("path"), r"(landing/.*)$", 1)
     text = F.regexp_replace(F.col("value"), r"\n$", "")
