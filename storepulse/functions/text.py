@@ -47,16 +47,28 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
+def _split_unquoted(line: Column, drop_trailing: bool) -> Column:
+    """The quote-free case of ``split_quoted``: spaces around commas and at the
+    ends go in one pass, then trailing commas, then a plain split."""
+    text = F.regexp_replace(F.trim(line), " *, *", ",")
+    if not drop_trailing:
+        return F.split(text, ",", -1)
+    text = F.regexp_replace(text, ",+$", "")
+    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, ",", -1))
+
+
 def split_quoted(line: Column, drop_trailing: bool = True) -> Column:
     """Split a CSV line on commas outside double quotes.
 
     Each field is unquoted and its value trimmed of surrounding spaces (spaces
     around the quotes go too).  With ``drop_trailing`` the empty fields at the
-    end of the line are dropped.
+    end of the line are dropped.  Lines without a quote character, nearly all
+    of them, take a plain split; only quoted lines pay for the quote-aware one.
     """
     fields = F.transform(F.split(line, COMMA_OUTSIDE_QUOTES, -1),
                          lambda f: F.trim(unquote(F.trim(f))))
-    return drop_trailing_empty(fields) if drop_trailing else fields
+    quoted = drop_trailing_empty(fields) if drop_trailing else fields
+    return F.when(F.instr(line, '"') == 0, _split_unquoted(line, drop_trailing)).otherwise(quoted)
 
 
 def field(fields: Column, position: int) -> Column:

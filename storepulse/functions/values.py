@@ -21,11 +21,11 @@ _INT_TEXT = r"^[+-]?\d{1,10}$"
 def parse_time(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` as a zone-less timestamp; NULL unless a real time.
 
-    The parts are assembled with ``try_make_timestamp_ntz`` so an impossible date
-    (Feb 30) or hour 24 gives NULL, and no session time zone is involved.
+    The exact layout is checked first; the cast to a zone-less timestamp then
+    gives NULL for an impossible date (Feb 30) or hour 24, and involves no
+    session time zone.
     """
-    parts = [F.regexp_extract(text, _TIME_TEXT, i).cast("int") for i in range(1, 7)]
-    return F.when(text.rlike(_TIME_TEXT), F.try_make_timestamp_ntz(*parts))
+    return F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp_ntz"))
 
 
 def parse_money(text: Column) -> Column:
