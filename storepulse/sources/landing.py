@@ -77,13 +77,18 @@ def parse_activity(landing: DataFrame) -> DataFrame:
         ts.alias("activity_ts"), issue.alias("issue"), "line")
 
 
-def parse_transactions(landing: DataFrame) -> DataFrame:
+def parse_transactions(landing: DataFrame, dialect: str = "quoted") -> DataFrame:
     """Typed sale rows, one per non-header line, each with its first issue.
 
     issue is 'field_count' unless exactly 7 fields, else 'bad_revenue' when
-    field 6 is not a finite number, else 'bad_timestamp'.
+    field 6 is not a finite number, else 'bad_timestamp'.  With
+    ``dialect='plain'`` lines are split on every comma, quotes not special,
+    as the original conversion and time-of-day jobs read them.
     """
-    lines = quoted_fields(landing, "transactions").where(~is_header(F.col("fields"), TRANSACTIONS_HEADER))
+    if dialect not in ("quoted", "plain"):
+        raise ValueError(f"unknown CSV dialect {dialect!r}")
+    lines = quoted_fields(landing, "transactions") if dialect == "quoted" else plain_fields(landing, "transactions")
+    lines = lines.where(~is_header(F.col("fields"), TRANSACTIONS_HEADER))
     fs = F.col("fields")
     revenue = parse_money(field(fs, 6))
     ts = parse_time(field(fs, 7))
