@@ -73,7 +73,7 @@ def kmeans_fixed_point(features: DataFrame, k: int = 4, max_iter: int = 200,
     Returns the centres ordered by x1+x2+x3, least engaged first.
     """
     score = F.col("x1") + F.col("x2") + F.col("x3")
-    bands = features.select(score.alias("s")).approxQuantile("s", [i / k for i in range(1, k)], 0.0)
+    bands = features.select(score.alias("s")).approxQuantile("s", [i / k for i in range(1, k)], 0.001)
     band = None
     for i, b in enumerate(bands):
         band = F.when(score <= b, F.lit(i)) if band is None else band.when(score <= b, F.lit(i))
@@ -103,7 +103,7 @@ def user_engagement_segments(activity: DataFrame, transactions: DataFrame, k: in
     """Every user assigned to one of ``k`` engagement segments, with its centre."""
     spark = activity.sparkSession
     ensure_checkpoint_dir(spark)
-    features = engagement_features(activity, transactions).checkpoint()
+    features = engagement_features(activity, transactions).checkpoint().persist()
     centres = kmeans_fixed_point(features, k)
     assigned = features.withColumn("segment", _nearest(centres).cast("int"))
     def centre_of(j: int) -> Column:
