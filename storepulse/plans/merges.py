@@ -58,3 +58,20 @@ def read_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
         schema = "sale_date date, product_id bigint, sales bigint, revenue decimal(38,2)"
         return spark.createDataFrame([], schema)
     return daily.select("sale_date", "product_id", "sales", "revenue")
+
+
+CATALOG_MERGE_SQL = """
+SELECT product_id, product_name, category, price, line_no
+FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY line_no DESC) AS rn
+      FROM product_catalog)
+WHERE rn = 1
+"""
+
+DAILY_REVENUE_MERGE_SQL = """
+WITH s AS (SELECT DISTINCT ON (transaction_id) transaction_id, CAST(transaction_ts AS DATE) AS sale_date,
+                  product_id, revenue
+           FROM store_transactions
+           WHERE transaction_ts IS NOT NULL AND product_id IS NOT NULL AND revenue IS NOT NULL)
+SELECT sale_date, product_id, count(*) AS sales, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue
+FROM s GROUP BY 1, 2
+"""

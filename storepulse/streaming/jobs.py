@@ -260,3 +260,34 @@ def incremental_activity_ingest(spark: SparkSession, landing_root: str, table: s
         parsed.unpersist()
     stream = landed_activity_files(spark, landing_root, files_per_batch)
     run_until_caught_up(stream.writeStream.foreachBatch(write), checkpoint)
+
+
+# ---------------------------------------------------------------- final tables in SQL
+# After a stream has been read to its end, these state the tables the jobs
+# above converge to.
+
+USER_INTERACTION_COUNTS_SQL = """
+SELECT user_id, count(*) AS interactions FROM activity_log WHERE user_id IS NOT NULL GROUP BY 1
+"""
+
+PRODUCT_REVENUE_UPSERT_SQL = """
+SELECT product_id, count(*) AS sales, CAST(sum(revenue) AS DECIMAL(38,2)) AS total_revenue,
+       CAST(sum(revenue) AS DOUBLE) / count(*) AS avg_revenue
+FROM store_transactions WHERE product_id IS NOT NULL AND revenue IS NOT NULL GROUP BY 1
+"""
+
+ACTIVITY_DEDUP_SQL = """
+SELECT log_id, user_id, activity_type, product_id, activity_ts, ingested_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY log_id ORDER BY ingested_at) AS rn FROM activity_log)
+WHERE rn = 1
+"""
+
+LATE_ROW_QUARANTINE_SQL = """
+SELECT 'activity_log' AS source, log_id AS record_id, activity_ts AS event_ts, ingested_at,
+       CAST(trunc(epoch_us(ingested_at - activity_ts) / 1000000.0) AS BIGINT) AS delay_seconds
+FROM activity_log WHERE activity_ts IS NOT NULL AND ingested_at - activity_ts > INTERVAL 1 HOUR
+UNION ALL
+SELECT 'store_transactions', transaction_id, transaction_ts, ingested_at,
+       CAST(trunc(epoch_us(ingested_at - transaction_ts) / 1000000.0) AS BIGINT)
+FROM store_transactions WHERE transaction_ts IS NOT NULL AND ingested_at - transaction_ts > INTERVAL 1 HOUR
+"""
