@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from storepulse.operators.latest import earliest_per_key, latest_per_key
 
 BATCH = "batch"
+KEY_RANGE = "key_range"
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
@@ -37,20 +38,42 @@ def overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def append_first_arrivals(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[str],
-                          order: Sequence[Column | str], batch_id: int) -> None:
+                          order: Sequence[Column | str], batch_id: int,
+                          key_range: Column | None = None) -> None:
     """Add to the table at ``path`` the keys of ``rows`` not written by an earlier batch.
 
     Within the batch each key keeps its least row under ``order``.  Keys seen in
     any batch with a smaller id are left out with an anti join that reads only
     the key columns of the table.  Rows must arrive in ``order``: a key's first
     arrival is never in a later batch than a re-delivery of it.
+
+    ``key_range`` (a coarse function of the key, e.g. id div 1,000,000) adds a
+    ``key_range`` partition level: a batch then reads earlier keys only from
+    the partitions between its own smallest and largest range (scalar
+    subqueries evaluated before the files are listed), which keeps the
+    per-batch cost flat when ids grow with time.
     """
     first = earliest_per_key(rows, list(key), order)
-    existing = read_batches(spark, path)
-    if existing is not None:
-        seen = existing.where(F.col(BATCH) < batch_id).select(*key)
-        first = first.join(seen, list(key), "left_anti")
-    overwrite_batch(first, path, batch_id)
+    parts = [BATCH]
+    if key_range is not None:
+        first = first.withColumn(KEY_RANGE, key_range).persist()
+        parts = [KEY_RANGE, BATCH]
+    try:
+        new = first
+        existing = read_batches(spark, path)
+        if existing is not None:
+            seen = existing.where(F.col(BATCH) < batch_id)
+            if key_range is not None:
+                low = first.select(F.min(KEY_RANGE)).scalar()
+                high = first.select(F.max(KEY_RANGE)).scalar()
+                seen = seen.where(F.col(KEY_RANGE).between(low, high))
+            new = first.join(seen.select(*key), list(key), "left_anti")
+        (new.withColumn(BATCH, F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*parts).parquet(path))
+    finally:
+        if key_range is not None:
+            first.unpersist()
 
 
 def bucket_of(key: Sequence[str], buckets: int) -> Column:

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from storepulse.functions.values import instant_as_ntz, money_total, ntz_as_instant, ratio, ratio_or_zero
 from storepulse.operators.tables import append_first_arrivals, bucket_of, overwrite_batch, upsert
-from storepulse.plans.quality import ACTIVITY_COLUMNS, is_late
+from storepulse.plans.quality import ACTIVITY_COLUMNS, is_late, log_id_range
 from storepulse.plans.timeofday import peak_hours
 from storepulse.sources.landing import parse_activity
 
@@ -194,7 +194,7 @@ def activity_dedup(activity: DataFrame, table: str, checkpoint: str) -> None:
     """Write each log_id once, at its first arrival, to the append-only ``table``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         append_first_arrivals(batch.sparkSession, batch.select(*ACTIVITY_COLUMNS), table,
-                              ["log_id"], ["ingested_at"], batch_id)
+                              ["log_id"], ["ingested_at"], batch_id, key_range=log_id_range())
     run_until_caught_up(activity.writeStream.foreachBatch(write), checkpoint)
 
 

@@ -75,3 +75,16 @@ def test_quality_matches_sql(spark, scale, name):
     root = data_root(scale)
     run, sql = QUALITY_CASES[name]
     check_against_sql(run(spark, root), duck(root), sql)
+
+
+def test_activity_dedup_reload_is_idempotent(spark, sf_mid):
+    from storepulse.session import run_folder
+    from storepulse.sources.tables import Store
+    from pyspark.sql import functions as F
+    activity = Store(spark, sf_mid).activity
+    path = run_folder(spark, "dedup_reload")
+    first = sorted(map(tuple, quality.load_activity_dedup(spark, activity, path, batch_id=0).collect()))
+    again = sorted(map(tuple, quality.load_activity_dedup(spark, activity, path, batch_id=0).collect()))
+    later = activity.where(F.col("ingested_at") >= F.lit("2026-03-01").cast("timestamp_ntz"))
+    repeated = sorted(map(tuple, quality.load_activity_dedup(spark, later, path, batch_id=1).collect()))
+    assert first == again == repeated
