@@ -98,7 +98,7 @@ def engaged_users_job(landing: DataFrame, out: str | None = None, k: int = 10) -
         result = _materialize(result)
         write_text_report(result.select("interactions", "user_id",
                                         tab_line(F.col("user_id"), F.col("interactions"))),
-                          out, [F.desc("interactions"), F.asc("user_id")])
+                          out, [F.desc("interactions"), F.asc("user_id")], bounded=True)
     return result
 
 
@@ -109,7 +109,7 @@ def engagement_levels_job(landing: DataFrame, out: str | None = None, k: int = 1
     if out:
         result = _materialize(result)
         write_text_report(result.select("interactions", tab_line(F.col("user_id"), F.col("interactions"))),
-                          out, [F.desc("interactions")])
+                          out, [F.desc("interactions")], bounded=True)
     return result
 
 
@@ -192,7 +192,7 @@ def category_conversion_job(landing: DataFrame, out: str | None = None) -> DataF
     if out:
         result = _materialize(result)
         write_text_report(result.select("category", tab_line(*[F.col(c) for c in result.columns])),
-                          out, ["category"])
+                          out, ["category"], bounded=True)
     return result
 
 
@@ -223,7 +223,8 @@ def category_peak_hour_job(landing: DataFrame, out: str | None = None) -> DataFr
     if out:
         result = _materialize(result)
         text = F.format_string("Most Popular Hour: %d with %d purchases", "peak_hour", "purchases")
-        write_text_report(result.select("category", tab_line(F.col("category"), text)), out, ["category"])
+        write_text_report(result.select("category", tab_line(F.col("category"), text)), out, ["category"],
+                          bounded=True)
     return result
 
 
@@ -234,7 +235,7 @@ def category_hourly_purchases_job(landing: DataFrame, out: str | None = None) ->
         result = _materialize(result)
         write_text_report(result.select("category", "hour_of_day",
                                         tab_line(F.col("category"), F.col("hour_of_day"), F.col("purchases"))),
-                          out, ["category", "hour_of_day"])
+                          out, ["category", "hour_of_day"], bounded=True)
     return result
 
 

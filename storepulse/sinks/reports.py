@@ -24,15 +24,19 @@ def tab_line(*cols: Column) -> Column:
     return F.concat_ws("\t", *[text_of(c) for c in cols])
 
 
-def write_text_report(lines: DataFrame, path: str, order: Sequence[Column | str]) -> None:
-    """Write the single string column of ``lines`` as text, sorted by ``order``.
-
-    The global sort range-partitions the lines, so part files follow each other
-    in order and no single task holds the whole report.
+def write_text_report(lines: DataFrame, path: str, order: Sequence[Column | str],
+                      bounded: bool = False) -> None:
+    """Write the last (string) column of ``lines`` as text, sorted by ``order``.
+
+    By default the global sort range-partitions the lines, so part files follow
+    each other in order and no single task holds the whole report.  A
+    ``bounded`` report (top-k, one line per category) is sorted in a single
+    partition instead, which skips the sampling pass of a range partitioning.
     """
     value = lines.columns[-1]
-    (lines.orderBy(*order).select(F.col(value).alias("value"))
-     .write.mode("errorifexists").text(path))
+    ordered = (lines.repartition(1).sortWithinPartitions(*order) if bounded
+               else lines.orderBy(*order))
+    ordered.select(F.col(value).alias("value")).write.mode("errorifexists").text(path)
 
 
 def json_text(col: Column) -> Column:
