@@ -108,7 +108,7 @@ def write_merged_csv(df: DataFrame, path: str) -> None:
     """
     out = df.select(*[F.col(c).alias(h) for c, h in zip(
         ["category", "product_name", "total_revenue", "price"], MERGED_CSV_HEADER)])
-    (out.orderBy(F.asc("Category"), F.desc("TotalRevenue"), F.asc("ProductName")).coalesce(1)
+    (out.repartition(1).sortWithinPartitions(F.asc("Category"), F.desc("TotalRevenue"), F.asc("ProductName"))
      .write.mode("errorifexists")
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
