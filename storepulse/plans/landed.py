@@ -44,14 +44,25 @@ def transactions_ingest(landing: DataFrame) -> DataFrame:
     return parse_transactions(landing).select(*TRANSACTIONS_OUT, "issue")
 
 
+class IngestIssues(ValueError):
+    """Raised by a strict ingest when some landed lines were flagged."""
+
+
 def write_ingest(parsed: DataFrame, clean_path: str, quarantine_path: str,
-                 columns: list[str]) -> None:
+                 columns: list[str], strict: bool = False) -> None:
     """Write clean rows to the typed table and flagged rows, with raw line, to quarantine.
 
     The parsed lines are checkpointed once so both writes read the same rows
-    without parsing twice.
+    without parsing twice.  With ``strict`` nothing is written when any line
+    is flagged; the issue counts are raised instead.
     """
+    ensure_checkpoint_dir(parsed.sparkSession)
     parsed = parsed.checkpoint()
+    if strict:
+        issues = (parsed.where(F.col("issue").isNotNull()).groupBy("issue")
+                  .agg(F.count(F.lit(1)).alias("n")).collect())
+        if issues:
+            raise IngestIssues(", ".join(f"{r['issue']}: {r['n']}" for r in sorted(issues)))
     parsed.where(F.col("issue").isNull()).select(*columns).write.mode("errorifexists").parquet(clean_path)
     (parsed.where(F.col("issue").isNotNull()).select(*columns, "issue", "line")
      .write.mode("errorifexists").parquet(quarantine_path))

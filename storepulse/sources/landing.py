@@ -33,12 +33,20 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
                              pathGlobFilter="*.csv")
              .select(F.col("_metadata.file_path").alias("path"), "value"))
     rel = F.regexp_extract(F.col("path"), r"(landing/.*)$", 1)
-    text = F.regexp_replace(F.col("value"), r"\n$", "")
-    lines = files.select(rel.alias("file_name"), F.posexplode(F.split(text, "\n", -1)))
+    lines = files.select(rel.alias("file_name"), F.posexplode(file_lines(F.col("value"))))
     return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"),
                         F.col("col").alias("line"))
 
 
+def file_lines(text: Column) -> Column:
+    """A whole file's text as its array of lines (none for an empty file).
+
+    A final newline ends the last line rather than starting an empty one.
+    """
+    body = F.regexp_replace(text, r"\n$", "")
+    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
+
+
 def of_kind(landing: DataFrame, kind: str) -> DataFrame:
     """Lines of one kind of file: 'activity', 'transactions' or 'catalog'."""
     return landing.where(F.col("file_name").startswith(f"landing/{kind}/"))

@@ -28,7 +28,7 @@ from storepulse.functions.values import instant_as_ntz, money_total, ntz_as_inst
 from storepulse.operators.tables import append_first_arrivals, bucket_of, overwrite_batch, upsert
 from storepulse.plans.quality import ACTIVITY_COLUMNS, is_late, log_id_range
 from storepulse.plans.timeofday import peak_hours
-from storepulse.sources.landing import parse_activity
+from storepulse.sources.landing import file_lines, parse_activity
 
 KEY_BUCKETS = 16
 
@@ -236,8 +236,7 @@ def landed_activity_files(spark: SparkSession, landing_root: str, files_per_batc
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     files = reader.load(landing_root.rstrip("/") + "/landing/activity")
     rel = F.regexp_extract(F.col("_metadata.file_path"), r"(landing/.*)$", 1)
-    text = F.regexp_replace(F.col("value"), r"\n$", "")
-    lines = files.select(rel.alias("file_name"), F.posexplode(F.split(text, "\n", -1)))
+    lines = files.select(rel.alias("file_name"), F.posexplode(file_lines(F.col("value"))))
     return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), F.col("col").alias("line"))
 
 

@@ -37,7 +37,12 @@ def test_read_and_parse_landed_files(spark):
     root = tempfile.mkdtemp(prefix="landed-")
     _write(root, "landing/activity/dt=2026-01-01/a.csv", ACTIVITY)
     _write(root, "landing/transactions/dt=2026-01-02/t.csv", TRANSACTIONS)
+    _write(root, "landing/activity/dt=2026-01-03/empty.csv", "")
+    _write(root, "landing/activity/dt=2026-01-03/header-only.csv",
+           "LogID,UserID,ActivityType,ProductID,ActivityTimestamp\n")
     lines = read_landed_files(spark, root)
+    assert lines.where(F.col("file_name").endswith("empty.csv")).count() == 0
+    assert lines.where(F.col("file_name").endswith("header-only.csv")).count() == 1
     assert lines.where(F.col("file_name") == "landing/activity/dt=2026-01-01/a.csv").count() == 6
     act = {r.line_no: r for r in landed.activity_ingest(lines).collect()}
     assert sorted(act) == [2, 4, 5, 6]
@@ -73,3 +78,19 @@ def test_activity_kind(spark):
     df = spark.createDataFrame([(" browse",), ("AddToCart ",), ("PURCHASE",), ("Wishlist",), (None,)], "t string")
     assert [r.k for r in df.select(activity_kind(F.col("t")).alias("k")).collect()] == \
         ["Browse", "AddToCart", "Purchase", None, None]
+
+
+def test_strict_ingest_refuses_flagged_lines(spark):
+    import pytest
+    from storepulse.session import run_folder
+    from storepulse.sources.landing import parse_transactions
+    root = tempfile.mkdtemp(prefix="landed-")
+    _write(root, "landing/transactions/dt=2026-01-02/t.csv", TRANSACTIONS)
+    lines = read_landed_files(spark, root)
+    out = run_folder(spark, "strict_ingest")
+    with pytest.raises(landed.IngestIssues, match="bad_revenue: 1"):
+        landed.write_ingest(parse_transactions(lines), out + "/clean", out + "/quarantine",
+                            landed.TRANSACTIONS_OUT, strict=True)
+    landed.write_ingest(parse_transactions(lines), out + "/clean", out + "/quarantine", landed.TRANSACTIONS_OUT)
+    assert spark.read.parquet(out + "/clean").count() == 1
+    assert spark.read.parquet(out + "/quarantine").count() == 2
