@@ -11,6 +11,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import SparkSession
+
 from storepulse.plans import landed
 from storepulse.session import build_session
 from storepulse.sources.landing import parse_activity, parse_transactions, read_landed_files
@@ -32,16 +34,20 @@ TABLE_JOBS = {
 }
 
 
-def main(argv: list[str] | None = None) -> int:
+def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=sorted([*REPORT_JOBS, *TABLE_JOBS, "activity_ingest", "transactions_ingest"]))
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--root", help="folder holding landing_lines.parquet")
     source.add_argument("--landed", help="folder holding landing/{activity,transactions,catalog}/... CSV files")
     parser.add_argument("--out", required=True, help="output folder (must not exist)")
-    args = parser.parse_args(argv)
+    parser.add_argument("--strict", action="store_true", help="ingest jobs: refuse input with flagged lines")
+    return parser.parse_args(argv)
 
-    spark = build_session(app_name=f"storepulse-{args.job}")
+
+def run(spark: SparkSession, argv: list[str]) -> None:
+    """Run one job in an existing session."""
+    args = parse_args(argv)
     lines = Store(spark, args.root).landing if args.root else read_landed_files(spark, args.landed)
     if args.job in REPORT_JOBS:
         REPORT_JOBS[args.job](lines, args.out)
@@ -50,8 +56,16 @@ def main(argv: list[str] | None = None) -> int:
     else:
         parsed = parse_activity(lines) if args.job == "activity_ingest" else parse_transactions(lines)
         columns = landed.ACTIVITY_OUT if args.job == "activity_ingest" else landed.TRANSACTIONS_OUT
-        landed.write_ingest(parsed, args.out + "/clean", args.out + "/quarantine", columns)
-    spark.stop()
+        landed.write_ingest(parsed, args.out + "/clean", args.out + "/quarantine", columns, strict=args.strict)
+
+
+def main(argv: list[str] | None = None) -> int:
+    args = parse_args(argv)
+    spark = build_session(app_name=f"storepulse-{args.job}")
+    try:
+        run(spark, sys.argv[1:] if argv is None else argv)
+    finally:
+        spark.stop()
     return 0
 
 
