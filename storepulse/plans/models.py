@@ -63,23 +63,47 @@ def _means(assigned: DataFrame, k: int) -> dict[int, tuple[tuple[float, ...], in
     return {r["segment"]: (tuple(r[f] for f in FEATURES), r["n"]) for r in rows if r["segment"] < k}
 
 
+def _seed_from_sample(features: DataFrame, k: int, sample_rows: int) -> list[tuple[float, ...]]:
+    """Centres from Lloyd's iterations on a bounded sample of users.
+
+    The sample is the ``sample_rows`` users with the smallest hash of their id
+    (a top-k, so each task sends at most that many rows), clustered on the
+    driver from quantile bands of x1+x2+x3.  Starting the full passes near the
+    answer keeps their number small.
+    """
+    import numpy as np
+
+    rows = (features.orderBy(F.xxhash64("user_id")).limit(sample_rows)
+            .select(*FEATURES).collect())
+    pts = np.array([[r[f] for f in FEATURES] for r in rows], dtype=float)
+    score = pts.sum(axis=1)
+    cuts = np.quantile(score, [i / k for i in range(1, k)]) if len(pts) else []
+    labels = np.searchsorted(cuts, score, side="left")
+    centres = np.array([pts[labels == i].mean(axis=0) if (labels == i).any() else np.zeros(len(FEATURES))
+                        for i in range(k)])
+    for _ in range(300):
+        dist = ((pts[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+        new_labels = dist.argmin(axis=1)
+        for i in range(k):
+            if (new_labels == i).any():
+                centres[i] = pts[new_labels == i].mean(axis=0)
+        if (new_labels == labels).all():
+            break
+        labels = new_labels
+    return [tuple(float(v) for v in c) for c in centres]
+
+
 def kmeans_fixed_point(features: DataFrame, k: int = 4, max_iter: int = 200,
-                       tol: float = 1e-12) -> list[tuple[float, ...]]:
+                       tol: float = 1e-12, sample_rows: int = 10_000) -> list[tuple[float, ...]]:
     """Lloyd's k-means to a fixed point over a (user_id, x1, x2, x3) table.
 
-    Starts from the means of the k quantile bands of x1+x2+x3, so runs are
-    repeatable.  Each iteration is one aggregation over the table; a segment
-    left empty is re-seeded with the point farthest from its centre.
-    Returns the centres ordered by x1+x2+x3, least engaged first.
+    Seeds come from a bounded sample (``_seed_from_sample``), so runs are
+    repeatable and start close to a fixed point.  Each iteration is then one
+    aggregation over the whole table; a segment left empty is re-seeded with
+    the point farthest from its centre.  Returns the centres ordered by
+    x1+x2+x3, least engaged first.
     """
-    score = F.col("x1") + F.col("x2") + F.col("x3")
-    bands = features.select(score.alias("s")).approxQuantile("s", [i / k for i in range(1, k)], 0.001)
-    band = None
-    for i, b in enumerate(bands):
-        band = F.when(score <= b, F.lit(i)) if band is None else band.when(score <= b, F.lit(i))
-    band = F.lit(k - 1) if band is None else band.otherwise(F.lit(k - 1))
-    found = _means(features.withColumn("segment", band), k)
-    centres = [found[i][0] if i in found else (0.0, 0.0, 0.0) for i in range(k)]
+    centres = _seed_from_sample(features, k, sample_rows)
     for _ in range(max_iter):
         assigned = features.withColumn("segment", _nearest(centres))
         found = _means(assigned, k)

@@ -16,7 +16,10 @@ def root():
     return data_root("sf0.01")
 
 
-def test_segments_are_a_kmeans_fixed_point(spark, root):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_segments_are_a_kmeans_fixed_point(spark, scale):
+    from tests.conftest import data_root
+    root = data_root(scale)
     rows = models.run_user_engagement_segments(spark, root).collect()
     feats = {r.user_id: (r.x1, r.x2, r.x3) for r in
              models.engagement_features(*_tables(spark, root)).collect()}
