@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.operators.latest import change_points, latest_per_key
+from storepulse.session import run_folder
 from storepulse.sources.tables import Store
 
 CATALOG_COLUMNS = ["product_id", "product_name", "category", "price", "line_no"]
@@ -44,8 +45,16 @@ def run_catalog_current(spark: SparkSession, root: str) -> DataFrame:
     return catalog_current(Store(spark, root).catalog)
 
 
+def write_catalog_history(catalog: DataFrame, path: str) -> DataFrame:
+    """Write the version history table, ordered by product and version, and read it back."""
+    history = catalog_history(catalog)
+    (history.repartitionByRange("product_id").sortWithinPartitions("product_id", "version")
+     .write.mode("errorifexists").parquet(path))
+    return catalog.sparkSession.read.parquet(path)
+
+
 def run_catalog_history(spark: SparkSession, root: str) -> DataFrame:
-    return catalog_history(Store(spark, root).catalog)
+    return write_catalog_history(Store(spark, root).catalog, run_folder(spark, "catalog_history"))
 
 
 CATALOG_CURRENT_SQL = """

@@ -49,12 +49,13 @@ class IngestIssues(ValueError):
 
 
 def write_ingest(parsed: DataFrame, clean_path: str, quarantine_path: str,
-                 columns: list[str], strict: bool = False) -> None:
+                 columns: list[str], strict: bool = False) -> DataFrame:
     """Write clean rows to the typed table and flagged rows, with raw line, to quarantine.
 
     The parsed lines are checkpointed once so both writes read the same rows
     without parsing twice.  With ``strict`` nothing is written when any line
-    is flagged; the issue counts are raised instead.
+    is flagged; the issue counts are raised instead.  Returns the parsed
+    lines as checkpointed.
     """
     ensure_checkpoint_dir(parsed.sparkSession)
     parsed = parsed.checkpoint()
@@ -66,6 +67,7 @@ def write_ingest(parsed: DataFrame, clean_path: str, quarantine_path: str,
     parsed.where(F.col("issue").isNull()).select(*columns).write.mode("errorifexists").parquet(clean_path)
     (parsed.where(F.col("issue").isNotNull()).select(*columns, "issue", "line")
      .write.mode("errorifexists").parquet(quarantine_path))
+    return parsed
 
 
 def catalog_ingest(landing: DataFrame) -> DataFrame:
@@ -328,15 +330,28 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 
 def run_activity_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return activity_ingest(Store(spark, root).landing)
+    out = run_folder(spark, "activity_ingest")
+    parsed = write_ingest(parse_activity(Store(spark, root).landing), out + "/activity", out + "/quarantine",
+                          ACTIVITY_OUT)
+    return parsed.select(*ACTIVITY_OUT, "issue")
 
 
 def run_transactions_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return transactions_ingest(Store(spark, root).landing)
+    out = run_folder(spark, "transactions_ingest")
+    parsed = write_ingest(parse_transactions(Store(spark, root).landing), out + "/transactions",
+                          out + "/quarantine", TRANSACTIONS_OUT)
+    return parsed.select(*TRANSACTIONS_OUT, "issue")
+
+
+def write_keyed_table(df: DataFrame, path: str, key: str) -> DataFrame:
+    """Write a table with one row per ``key``, range-partitioned and sorted by it, and read it back."""
+    df.repartitionByRange(key).sortWithinPartitions(key).write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def run_catalog_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return catalog_ingest(Store(spark, root).landing)
+    return write_keyed_table(catalog_ingest(Store(spark, root).landing), run_folder(spark, "catalog_ingest"),
+                             "product_id")
 
 
 def run_ingest_issue_counts(spark: SparkSession, root: str) -> DataFrame:
