@@ -209,8 +209,15 @@ def purchase_propensity(activity: DataFrame, transactions: DataFrame,
 SIGNAL_WEIGHTS = {"Browse": 1.0, "AddToCart": 3.0, "Purchase": 5.0, "sale": 5.0}
 
 
-def preference_signals(activity: DataFrame, transactions: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Summed implicit-feedback weight per (user, catalogued product)."""
+def preference_signals(activity: DataFrame, transactions: DataFrame, catalog: DataFrame,
+                       before: dt.datetime | None = None) -> DataFrame:
+    """Summed implicit-feedback weight per (user, catalogued product).
+
+    With ``before``, only actions and sales with an earlier event time count.
+    """
+    if before is not None:
+        activity = activity.where(F.col("activity_ts") < ntz_literal(before))
+        transactions = transactions.where(F.col("transaction_ts") < ntz_literal(before))
     kind = activity_kind(F.col("activity_type"))
     weight = F.coalesce(*[F.when(kind == k, F.lit(w)) for k, w in SIGNAL_WEIGHTS.items() if k != "sale"],
                         F.lit(0.0))
@@ -225,7 +232,8 @@ def preference_signals(activity: DataFrame, transactions: DataFrame, catalog: Da
 
 
 def product_recommendations(activity: DataFrame, transactions: DataFrame, catalog: DataFrame,
-                            k: int = 10, rank: int = 16, max_iter: int = 10, seed: int = 7) -> DataFrame:
+                            k: int = 10, rank: int = 16, max_iter: int = 10, seed: int = 7,
+                            before: dt.datetime | None = None) -> DataFrame:
     """The ``k`` catalog products each user is most likely to buy.
 
     Implicit-feedback ALS over browsing, carting and buying signals.  ALS
@@ -235,7 +243,7 @@ def product_recommendations(activity: DataFrame, transactions: DataFrame, catalo
     from pyspark.ml.recommendation import ALS
 
     ensure_checkpoint_dir(activity.sparkSession)
-    signals = preference_signals(activity, transactions, catalog).select(
+    signals = preference_signals(activity, transactions, catalog, before).select(
         F.col("user_id").cast("int").alias("user"), F.col("product_id").cast("int").alias("item"),
         "weight").checkpoint()
     als = ALS(userCol="user", itemCol="item", ratingCol="weight", implicitPrefs=True, rank=rank,
@@ -252,9 +260,13 @@ def product_recommendations(activity: DataFrame, transactions: DataFrame, catalo
 
 # ---------------------------------------------------------------- forecast
 
-def daily_revenue_forecast(transactions: DataFrame, horizon_days: int = 14, weeks: int = 4) -> DataFrame:
+def daily_revenue_forecast(transactions: DataFrame, horizon_days: int = 14, weeks: int = 4,
+                           as_of: dt.date | None = None) -> DataFrame:
     """Daily revenue per category for ``horizon_days`` after the last sale date.
 
+    With ``as_of`` only sales up to that date are used and the forecast starts
+    the day after it (for back-testing against what happened).
+
     A seasonal mean: each forecast day gets the category's mean revenue on
     the same weekday over the last ``weeks`` weeks of data, days without
     sales counting as zero.  Categories are the majority spelling of each
@@ -262,6 +274,8 @@ def daily_revenue_forecast(transactions: DataFrame, horizon_days: int = 14, week
     """
     rows = transactions.where(F.col("transaction_ts").isNotNull() & F.col("category").isNotNull()
                               & F.col("revenue").isNotNull())
+    if as_of is not None:
+        rows = rows.where(F.to_date("transaction_ts") <= F.lit(as_of))
     names = (category_spellings(transactions).where("is_majority")
              .select("canonical", F.col("spelling").alias("name")))
     spelled = (category_spellings(transactions).select("canonical", "spelling")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from storepulse.plans import models
 from tests.conftest import duck
@@ -101,3 +102,34 @@ def test_forecast_covers_two_weeks(spark, root):
     assert len(dates) == 14 and (dates[0] - last).days == 1
     cats = {r.category for r in rows}
     assert len(rows) == 14 * len(cats)
+
+
+def test_forecast_back_test(spark, root):
+    import datetime as dt
+    from storepulse.sources.tables import Store
+    t = Store(spark, root).transactions
+    last = t.select(F.max(F.to_date("transaction_ts"))).first()[0]
+    as_of = last - dt.timedelta(days=14)
+    fc = models.daily_revenue_forecast(t, as_of=as_of)
+    assert {r.forecast_date for r in fc.collect()} == {as_of + dt.timedelta(days=i) for i in range(1, 15)}
+    actual = (t.where(F.col("revenue").isNotNull() & (F.to_date("transaction_ts") > F.lit(as_of)))
+              .agg(F.sum("revenue")).first()[0])
+    predicted = fc.agg(F.sum("forecast_revenue")).first()[0]
+    assert abs(float(predicted) - float(actual)) <= 0.35 * float(actual)
+
+
+def test_recommendations_beat_chance_on_later_purchases(spark, root):
+    import datetime as dt
+    from storepulse.plans.catalog import catalog_current
+    from storepulse.sources.tables import Store
+    s = Store(spark, root)
+    cut = dt.datetime(2026, 6, 1)
+    recs = models.product_recommendations(s.activity, s.transactions, s.catalog, before=cut)
+    later = (s.transactions.where(F.col("transaction_ts") >= F.lit("2026-06-01").cast("timestamp_ntz"))
+             .select("user_id", "product_id").distinct())
+    hits = recs.join(later, ["user_id", "product_id"]).count()
+    users = recs.select("user_id").distinct().join(later.select("user_id").distinct(), "user_id").count()
+    n_products = catalog_current(s.catalog).count()
+    bought_per_user = later.count() / max(later.select("user_id").distinct().count(), 1)
+    chance = users * 10 * bought_per_user / n_products
+    assert hits > 2 * chance
