@@ -28,11 +28,11 @@ def rfm_scores(transactions: DataFrame) -> DataFrame:
     subquery.
     """
     rows = transactions.where(F.col("user_id").isNotNull() & F.col("transaction_ts").isNotNull())
-    as_of = rows.select(F.max(F.to_date("transaction_ts"))).scalar()
     buyers = rows.groupBy("user_id").agg(
         F.max("transaction_ts").alias("last_purchase"),
         F.count(F.lit(1)).alias("frequency"),
         F.coalesce(money_total(F.sum("revenue")), F.lit(0).cast(MONEY_TOTAL)).alias("monetary"))
+    as_of = buyers.select(F.max(F.to_date("last_purchase"))).scalar()
     buyers = buyers.withColumn("recency_days", F.datediff(as_of, F.to_date("last_purchase")))
     cuts = buyers.select(F.struct(
         F.percentile_approx("recency_days", QUINTILES, 10_000).alias("r"),

@@ -63,12 +63,13 @@ def top_spenders(transactions: DataFrame, k: int = 10) -> DataFrame:
 def category_revenue_share(transactions: DataFrame) -> DataFrame:
     """Each category's exact revenue and its share of all revenue.
 
-    The grand total is a scalar subquery over the same rows, evaluated once,
-    rather than a window over a single partition.
+    The grand total is a scalar subquery over the per-category sums,
+    evaluated once, rather than a window over a single partition; both read
+    the same aggregation exchange, which Spark reuses.
     """
     rows = transactions.where(F.col("revenue").isNotNull())
-    total = rows.select(F.sum("revenue")).scalar()
     per_category = rows.groupBy("category").agg(money_total(F.sum("revenue")).alias("revenue"))
+    total = per_category.select(F.sum("revenue")).scalar()
     return per_category.withColumn("share", ratio(F.col("revenue"), total))
 
 
