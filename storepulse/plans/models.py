@@ -276,15 +276,15 @@ def daily_revenue_forecast(transactions: DataFrame, horizon_days: int = 14, week
                               & F.col("revenue").isNotNull())
     if as_of is not None:
         rows = rows.where(F.to_date("transaction_ts") <= F.lit(as_of))
-    names = (category_spellings(transactions).where("is_majority")
-             .select("canonical", F.col("spelling").alias("name")))
-    spelled = (category_spellings(transactions).select("canonical", "spelling")
-               .join(names, "canonical").select(F.col("spelling").alias("category"), "name"))
+    spellings = category_spellings(transactions)
+    names = spellings.where("is_majority").select("canonical", F.col("spelling").alias("name"))
+    spelled = (spellings.select("canonical", F.col("spelling").alias("category"))
+               .join(names, "canonical").select("category", "name"))
     daily = (rows.groupBy("category", F.to_date("transaction_ts").alias("sale_date"))
              .agg(F.sum("revenue").alias("revenue"))
              .join(spelled, "category")
              .groupBy(F.col("name").alias("category"), "sale_date").agg(F.sum("revenue").alias("revenue")))
-    last = rows.select(F.max(F.to_date("transaction_ts"))).scalar()
+    last = daily.select(F.max("sale_date")).scalar()
     recent = daily.where(F.col("sale_date") > F.date_sub(last, weeks * 7))
     seasonal = (recent.groupBy("category", F.weekday("sale_date").alias("wd"))
                 .agg((F.sum("revenue") / F.lit(weeks)).alias("mean_revenue")))
