@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from storepulse.functions.values import instant_as_ntz, money_total, ntz_as_instant, ratio, ratio_or_zero
-from storepulse.operators.tables import append_first_arrivals, bucket_of, overwrite_batch, upsert
+from storepulse.operators.latest import latest_per_key
+from storepulse.operators.tables import (
+    BATCH, append_first_arrivals, bucket_of, overwrite_batch, read_batches, upsert)
 from storepulse.plans.quality import ACTIVITY_COLUMNS, is_late, log_id_range
 from storepulse.plans.timeofday import peak_hours
 from storepulse.sources.landing import file_lines, parse_activity
@@ -65,11 +67,60 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- keyed running totals
 
-def user_interaction_counts(activity: DataFrame, table: str, checkpoint: str) -> None:
-    """Running actions per user, upserted into ``table`` after every micro-batch."""
+SNAPSHOT_EVERY = 20
+
+
+def _append_deltas(path: str, key: list[str], snapshot_every: int) -> Callable[[DataFrame, int], None]:
+    """foreachBatch body for merge-on-read state: append, and now and then snapshot.
+
+    Each micro-batch writes its updated (absolute) values as partition
+    ``batch=N`` of ``path``/deltas, so the cost of a batch follows the batch,
+    not the table.  Every ``snapshot_every`` batches the current values are
+    written as ``path``/snapshots/epoch=N, which bounds what a reader scans.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        overwrite_batch(batch, path + "/deltas", batch_id)
+        if batch_id > 0 and batch_id % snapshot_every == 0:
+            current = read_state(batch.sparkSession, path, key, upto=batch_id)
+            (current.withColumn("epoch", F.lit(batch_id).cast("long"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("epoch").parquet(path + "/snapshots"))
+    return write
+
+
+def read_state(spark: SparkSession, path: str, key: list[str], upto: int | None = None) -> DataFrame:
+    """Current values of a merge-on-read table: the latest snapshot plus newer deltas.
+
+    Per key the value from the greatest batch wins.  ``upto`` reads the table
+    as of that batch.
+    """
+    deltas = spark.read.parquet(path + "/deltas")
+    if upto is not None:
+        deltas = deltas.where(F.col(BATCH) <= upto)
+    snapshots = read_batches(spark, path + "/snapshots")
+    rows = deltas
+    if snapshots is not None:
+        if upto is not None:
+            snapshots = snapshots.where(F.col("epoch") < upto)
+        base = snapshots.select(F.max("epoch")).first()[0]
+        if base is not None:
+            rows = (deltas.where(F.col(BATCH) > base)
+                    .unionByName(snapshots.where(F.col("epoch") == base)
+                                 .withColumnRenamed("epoch", BATCH)))
+    return latest_per_key(rows, key, [BATCH]).drop(BATCH)
+
+
+def user_interaction_counts(activity: DataFrame, table: str, checkpoint: str,
+                            snapshot_every: int = SNAPSHOT_EVERY) -> None:
+    """Running actions per user, kept current in a merge-on-read ``table``.
+
+    The per-user counts live in the streaming state; each micro-batch appends
+    the counts it changed (see ``read_state`` for the current table).
+    """
     counts = (activity.where(F.col("user_id").isNotNull())
               .groupBy("user_id").agg(F.count(F.lit(1)).alias("interactions")))
-    writer = counts.writeStream.outputMode("update").foreachBatch(_upsert_batches(table, ["user_id"]))
+    writer = counts.writeStream.outputMode("update").foreachBatch(
+        _append_deltas(table, ["user_id"], snapshot_every))
     run_until_caught_up(writer, checkpoint)
 
 
