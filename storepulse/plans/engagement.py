@@ -29,8 +29,8 @@ def top_engaged_users(activity: DataFrame, k: int = 10) -> DataFrame:
 def top_engagement_levels(activity: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest distinct per-user counts, each with its smallest user.
 
-    This is the original engagement job's reading: users tied on a count
-    collapse into one row.
+    Users tied on a count collapse into one row: the report lists engagement
+    levels, not users.
     """
     levels = one_per_value(user_interactions(activity), "interactions", "user_id")
     return top_k(levels, [F.desc("interactions")], k).select("user_id", "interactions")

@@ -93,7 +93,7 @@ def ingest_issue_counts(landing: DataFrame) -> DataFrame:
 def landed_user_lines(landing: DataFrame) -> DataFrame:
     """Per user text, the number of activity lines naming it.
 
-    The original job's layout: split on every comma, header lines and lines
+    The engagement jobs' layout: split on every comma, header lines and lines
     with fewer than two fields skipped, user = trimmed field 2 compared as text.
     """
     fields = split_plain(strip_cr(F.col("line")))

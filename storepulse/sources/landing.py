@@ -91,7 +91,7 @@ def parse_transactions(landing: DataFrame, dialect: str = "quoted") -> DataFrame
     issue is 'field_count' unless exactly 7 fields, else 'bad_revenue' when
     field 6 is not a finite number, else 'bad_timestamp'.  With
     ``dialect='plain'`` lines are split on every comma, quotes not special,
-    as the original conversion and time-of-day jobs read them.
+    the plain reading used by the conversion and time-of-day reports.
     """
     if dialect not in ("quoted", "plain"):
         raise ValueError(f"unknown CSV dialect {dialect!r}")

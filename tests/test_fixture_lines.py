@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from storepulse.plans import landed
-from tests import landed_reference as ref
+from tests import landed_rules as ref
 from tests.compare import assert_same_rows, rows_of
 
 FILES = {
@@ -100,7 +100,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_fixture_matches_reference(landing, name):
+def test_fixture_matches_rules(landing, name):
     df, lines = landing
     build, expected = CASES[name]
     got = rows_of([r.asDict() for r in build(df).collect()], build(df).columns)

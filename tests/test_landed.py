@@ -6,7 +6,7 @@ import pytest
 
 from storepulse.plans import landed
 from storepulse.sources.tables import Store
-from tests import landed_reference as ref
+from tests import landed_rules as ref
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -41,7 +41,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_landed_matches_reference(landing, name):
+def test_landed_matches_rules(landing, name):
     df, lines = landing
     build, expected = CASES[name]
     assert_same_rows(spark_rows(build(df)), py_rows(expected(lines)))
