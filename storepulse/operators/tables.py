@@ -86,21 +86,25 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, key: Sequence[str
     """Merge ``updates`` into the keyed table at ``path``: per key, the greatest ``version`` wins.
 
     Only the partitions (``partition_by``, a function of the key) touched by
-    the updates are read and rewritten; a semi join on the partition column
-    lets dynamic partition pruning skip the rest.  Applying the same updates
-    again, or in another order, gives the same table.  Returns the rewritten
-    partitions.
+    the updates are read and rewritten: the set of touched values is a scalar
+    subquery (bounded by the number of partitions) that the scan evaluates
+    before listing files.  Applying the same updates again, or in another
+    order, gives the same table.  Returns the rewritten partitions.
     """
     from storepulse.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
-    rows = updates
-    existing = read_batches(spark, path)
-    if existing is not None:
-        touched = updates.select(partition_by).distinct()
-        rows = existing.join(touched, partition_by, "left_semi").unionByName(updates)
-    keys = list(dict.fromkeys([*key, partition_by]))
-    merged = latest_per_key(rows, keys, [version]).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_by).parquet(path))
+    updates = updates.persist()
+    try:
+        rows = updates
+        existing = read_batches(spark, path)
+        if existing is not None:
+            touched = updates.select(F.collect_set(partition_by)).scalar()
+            rows = existing.where(F.array_contains(touched, F.col(partition_by))).unionByName(updates)
+        keys = list(dict.fromkeys([*key, partition_by]))
+        merged = latest_per_key(rows, keys, [version]).checkpoint()
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_by).parquet(path))
+    finally:
+        updates.unpersist()
     return merged
