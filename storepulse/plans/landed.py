@@ -2,8 +2,9 @@
 
 The jobs read the raw landed lines (``landing_lines``: file_name, line_no,
 line), apply each job's positional layout and width rules, and write the
-job's report.  Every ``*_job`` function returns the result as a DataFrame and,
-given an output folder, writes the report there.
+job's report.  Every ``*_job`` function returns its result (a DataFrame, or a
+``JobResult`` that adds the count of skipped lines for the jobs that count
+them) and, given an output folder, writes its reports there.
 """
 
 from __future__ import annotations
