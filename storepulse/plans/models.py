@@ -243,9 +243,12 @@ def product_recommendations(activity: DataFrame, transactions: DataFrame, catalo
     from pyspark.ml.recommendation import ALS
 
     ensure_checkpoint_dir(activity.sparkSession)
-    signals = preference_signals(activity, transactions, catalog, before).select(
-        F.col("user_id").cast("int").alias("user"), F.col("product_id").cast("int").alias("item"),
-        "weight").checkpoint()
+    pairs = preference_signals(activity, transactions, catalog, before).checkpoint()
+    bounds = pairs.agg(F.min("user_id"), F.max("user_id"), F.min("product_id"), F.max("product_id")).first()
+    if any(v is not None and not -(2**31) <= v < 2**31 for v in bounds):
+        raise ValueError("ALS needs user and product ids that fit in a 32-bit int; map them to dense ids first")
+    signals = pairs.select(F.col("user_id").cast("int").alias("user"), F.col("product_id").cast("int").alias("item"),
+                           "weight")
     als = ALS(userCol="user", itemCol="item", ratingCol="weight", implicitPrefs=True, rank=rank,
               maxIter=max_iter, regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop",
               checkpointInterval=5)
