@@ -67,3 +67,28 @@ def test_plain_dialect_splits_quoted_commas(spark):
     plain = parse_transactions(lines, dialect="plain").first()
     assert quoted.category == "Toys, Games" and quoted.issue is None
     assert plain.category == '"Toys' and plain.issue == "field_count"
+
+
+def test_unbounded_report_is_ordered_across_part_files(spark, sf_mid):
+    import glob
+    import os
+
+    from storepulse.session import run_folder
+    from storepulse.sinks.reports import tab_line, write_text_report
+    s = Store(spark, sf_mid)
+    conv = conversion.product_conversion(s.activity, s.transactions)
+    out = run_folder(spark, "ordered_report")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_text_report(conv.select(F.col("product_id").cast("string").alias("key"),
+                                      tab_line(F.col("product_id"), F.col("sales")).alias("value")),
+                          out, ["key"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    parts = sorted(glob.glob(os.path.join(out.removeprefix("file:"), "part-*")))
+    assert len(parts) > 1
+    keys = []
+    for part in parts:
+        with open(part, encoding="utf-8") as f:
+            keys += [line.split("\t")[0] for line in f.read().splitlines()]
+    assert keys == sorted(keys) and len(keys) == conv.count()
