@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -182,6 +183,22 @@ def predict(docs: DataFrame, model: ByteTagger | None, id_col: str = "doc_id", t
         tag, f"doc_id {id_type}, lang_pred string, score double")
 
 
+def keep_determined(docs: DataFrame, model: ByteTagger | None, text_col: str = "text",
+                    lang_col: str = "lang") -> DataFrame:
+    """The rows whose text has a language, all columns kept; a missing language is filled with the predicted one."""
+    names = docs.columns
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, buf, offsets in text_blocks(batches, text_col):
+            lang, _ = best_language(model, batch, buf, offsets)
+            columns = {name: batch.column(name) for name in names}
+            columns[lang_col] = pc.coalesce(columns[lang_col], pa.array(lang, pa.string()))
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns)).filter(
+                pa.array(lang != UNDETERMINED, pa.bool_()))
+
+    return docs.withColumn("has_letter", F.col(text_col).rlike(r"\p{L}")).mapInArrow(keep, docs.schema)
+
+
 def run_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document; a fifth of the documents is held out of training."""
     docs = read_documents(spark, root)
