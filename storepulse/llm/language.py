@@ -87,9 +87,12 @@ def fit_tagger(excerpts: list[bytes], labels: list[str], hidden: int = 8, epochs
     """Train on excerpts cut into rows of ``steps`` bytes, each position labelled with its text's language."""
     rng = np.random.default_rng(seed)
     languages = sorted(set(labels))
-    rows = [(np.frombuffer(b[i:i + steps].ljust(steps), np.uint8), languages.index(k))
+    rows = [(np.frombuffer(b[i:i + steps].ljust(steps, b"\0"), np.uint8), languages.index(k))
             for b, k in zip(excerpts, labels) for i in range(0, max(len(b) - steps // 2, 1), steps)]
     x_all, y_all = np.stack([r[0] for r in rows]), np.array([r[1] for r in rows])
+    # Every third row is cut short, so that short texts are learned too.
+    short = rng.integers(8, steps, len(x_all)) + steps * (np.arange(len(x_all)) % 3 > 0)
+    x_all = np.where(np.arange(steps) < short[:, None], x_all, 0)
     k = len(languages)
     weights = [rng.normal(0, s, shape).astype(np.float32) for s, shape in (
         (0.3, (2, 256, 3 * hidden)), (0.3, (2, hidden, 3 * hidden)), (0.3, (2 * hidden, k)), (0.0, (k,)))]
