@@ -36,11 +36,17 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def hash_spans(buf: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span's bytes, from prefix sums of a polynomial."""
+def prefix_hashes(buf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Prefix sums s of a polynomial, and factors d: (s[b] - s[a]) * d[a] depends on the bytes a to b alone."""
     up, down = _powers(1 << max(22, int(len(buf)).bit_length()))
     sums = np.zeros(len(buf) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[buf] * up[:len(buf)], out=sums[1:])
+    return sums, down
+
+
+def hash_spans(buf: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span's bytes."""
+    sums, down = prefix_hashes(buf)
     return mixed((sums[end] - sums[start]) * down[start])
 
 
