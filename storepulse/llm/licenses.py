@@ -58,29 +58,32 @@ def best_templates(notices: DataFrame, templates: list[tuple[str, str]], similar
     """(notice, licence, similarity): the most similar template's licence for each notice (notice, n, text).
 
     Weights are term frequency times inverse document frequency over all
-    notices, each counted ``n`` times.  Terms of no template weigh as one that
-    every notice holds.
+    notices, each counted ``n`` times.  Each term that no template has adds one to
+    a notice's squared length, as a term that every notice holds.
     """
     spark = notices.sparkSession
     known = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(templates)],
                                   "template int, licence string, template_text string")
     known = known.select("template", "licence", F.explode(terms(F.col("template_text"))).alias("term"))
     known = known.groupBy("template", "licence", "term").agg(F.count("*").alias("template_tf"))
-    said = notices.select("notice", "n", F.explode(terms(F.col("text"))).alias("term")).groupBy("notice", "term").agg(
-        F.first("n").alias("n"), F.count("*").alias("tf"))
-    said = saved(said.join(F.broadcast(known.select("term").distinct().withColumn("shared", F.lit(True))), "term", "left"))
+    # Only terms that some template has leave their notice's row; the others count there.
+    worded = notices.select("notice", "n", terms(F.col("text")).alias("terms"))
+    vocabulary = F.broadcast(known.select("term").distinct())
+    said = saved(worded.select("notice", "n", F.size("terms").alias("terms_in_all"), F.explode("terms").alias("term"))
+                 .join(vocabulary, "term").groupBy("notice", "term")
+                 .agg(F.first("n").alias("n"), F.first("terms_in_all").alias("terms_in_all"), F.count("*").alias("tf")))
     total = notices.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
     # As many rows as templates have terms.
-    idf = (known.select("term").distinct().join(said.filter("shared").groupBy("term").agg(F.sum("n").alias("df")), "term", "left")
+    idf = (known.select("term").distinct().join(said.groupBy("term").agg(F.sum("n").alias("df")), "term", "left")
            .join(F.broadcast(total)).select("term", (F.log((1 + F.col("total")) / (1 + F.coalesce("df", F.lit(0)))) + 1).alias("idf")))
     idf = saved(idf)
-    size = said.join(F.broadcast(idf), "term", "left").groupBy("notice").agg(
-        F.sqrt(F.sum(F.pow(F.col("tf") * F.coalesce("idf", F.lit(1.0)), 2))).alias("size"))
+    size = said.join(F.broadcast(idf), "term").groupBy("notice").agg(F.sqrt(
+        F.sum(F.pow(F.col("tf") * F.col("idf"), 2)) + F.first("terms_in_all") - F.sum("tf")).alias("size"))
     weighted = known.join(idf, "term").withColumn("weight", F.col("template_tf") * F.col("idf"))
     template_size = weighted.groupBy("template").agg(F.sqrt(F.sum(F.pow("weight", F.lit(2)))).alias("template_size"))
     weighted = weighted.join(template_size, "template").select(
         "term", "licence", "template", (F.col("weight") * F.col("idf") / F.col("template_size")).alias("weight"))
-    dots = (said.filter("shared").join(F.broadcast(weighted), "term").groupBy("notice", "template", "licence")
+    dots = (said.join(F.broadcast(weighted), "term").groupBy("notice", "template", "licence")
             .agg(F.sum(F.col("tf") * F.col("weight")).alias("dot")))
     cosine = dots.join(size, "notice").withColumn("similarity", F.col("dot") / F.col("size"))
     best = F.max(F.struct(F.round("similarity", 9).alias("similarity"), (-F.col("template")).alias("first"), "licence"))
