@@ -67,8 +67,16 @@ class IndexFamily:
             known[at[found]] = values[found] = both
         self.levels.append((keys, values))
         while len(self.levels) > 1 and len(self.levels[-2][0]) <= 2 * len(self.levels[-1][0]):
-            (a, x), (b, y) = self.levels.pop(), self.levels.pop()
-            self.levels.append(self.merged(np.concatenate([a, b]), np.concatenate([x, y])))
+            self.join_last()
+
+    def settle(self) -> None:
+        """Merge all levels into one, for reading."""
+        while len(self.levels) > 1:
+            self.join_last()
+
+    def join_last(self) -> None:
+        (a, x), (b, y) = self.levels.pop(), self.levels.pop()
+        self.levels.append(self.merged(np.concatenate([a, b]), np.concatenate([x, y])))
 
     @staticmethod
     def scan(held: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -185,6 +193,7 @@ def find_shared_grams(table: pa.Table) -> pa.Table:
     runs = [np.frombuffer(k, np.uint32) for k in table["keys"].to_pylist()]
     for keys, several in zip(runs, table["several"].to_pylist()):
         family.add(keys, np.frombuffer(several, bool).copy())
+    family.settle()
     return table.select(["batch", "share"]).append_column(
         "keys", pa.array([keys[family.values(keys)].tobytes() for keys in runs], pa.binary()))
 
@@ -223,16 +232,19 @@ def find_earlier(table: pa.Table, match: int) -> pa.Table:
         size = count + match - 1
         start = np.cumsum(size) - size
         text = mixed((sums[start + size] - sums[start]) * down[start] + count.astype(np.uint64))
-        window = np.repeat(np.arange(len(count)), count)
-        nth = np.arange(len(window)) - np.repeat(np.cumsum(count) - count, count)
+        window = np.repeat(np.arange(len(count), dtype=np.int32), count)
+        nth = (np.arange(len(window)) - np.repeat(np.cumsum(count) - count, count)).astype(np.uint8)
         at = start[window] + nth
         suffix = mixed((sums[at + match] - sums[at]) * down[at])
+        order = np.argsort(suffix)
+        suffix, window, nth = suffix[order], window[order], nth[order]
         family.add(suffix, owners[window])
         runs.append((suffix, owners, window, nth, text))
+    family.settle()
     hashes, masks = [], []
     for suffix, owners, window, nth, text in runs:
         earlier = family.values(suffix) < owners[window]
-        mask = np.bincount(window[earlier], np.exp2(nth[earlier]), len(owners)).astype(np.uint32)
+        mask = np.bincount(window[earlier], np.exp2(nth[earlier].astype(np.float64)), len(owners)).astype(np.uint32)
         hashes.append(text[mask > 0].tobytes())
         masks.append(mask[mask > 0].tobytes())
     return table.select(["batch", "share"]).append_column("keys", pa.array(hashes, pa.binary())).append_column(
