@@ -34,6 +34,11 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def first_rows(df: DataFrame, n: int, *order: Column | str) -> DataFrame:
+    """The first ``n`` rows in ``order``; only they reach the driver, not every task's own ``n``."""
+    return saved(df.orderBy(*order).limit(n))
+
+
 def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROWS) -> DataFrame:
     """A broadcast hint only where the counted ``rows`` are within ``limit``."""
     return F.broadcast(df) if rows <= limit else df

@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm.common import read_documents, text_blocks
+from storepulse.llm.common import first_rows, read_documents, text_blocks
 
 KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)
 # The training sample: texts with a digit or an @, chosen by a hash, and characters of each.
 SAMPLE_TEXTS = 3000
-SAMPLE_CHARS = 4000
+SAMPLE_CHARS = 1000
 # Parts (runs of letters and digits) that one entity may have.
 MAX_PARTS = 8
 
@@ -241,10 +241,9 @@ def find_spans(text: str, field: SegmentField) -> tuple[list[Span], list[Span]]:
 def train_on(docs: DataFrame, text_col: str = "text") -> SegmentField:
     """Fit on parts of SAMPLE_TEXTS texts that hold a digit or an @, chosen by a hash of the text."""
     texts = docs.select(F.col(text_col).alias("text")).filter("text rlike '[0-9@]'")
-    sample = (texts.select(F.xxhash64("text").alias("pick"), F.regexp_instr("text", F.lit("[0-9]{4}|[0-9][.][0-9]|@")).alias("at"), "text")
-              .select("pick", F.expr(f"substring(text, greatest(at - {SAMPLE_CHARS // 2}, 1), {SAMPLE_CHARS})").alias("text"))
-              .orderBy("pick", "text").limit(SAMPLE_TEXTS).collect())
-    return fit_field([r.text for r in sample])
+    parts = (texts.select(F.xxhash64("text").alias("pick"), F.regexp_instr("text", F.lit("[0-9]{4}|[0-9][.][0-9]|@")).alias("at"), "text")
+             .select("pick", F.expr(f"substring(text, greatest(at - {SAMPLE_CHARS // 2}, 1), {SAMPLE_CHARS})").alias("text")))
+    return fit_field([r.text for r in first_rows(parts, SAMPLE_TEXTS, "pick", "text").collect()])
 
 
 def detect(docs: DataFrame, field: SegmentField, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
