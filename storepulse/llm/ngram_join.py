@@ -169,7 +169,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words: int
     dealt = (held.join(blocks, "root").withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .withColumn("left", F.least("block", "other")).withColumn("right", F.greatest("block", "other")))
-    links = saved(dealt.groupBy("root", "left", "right").applyInPandas(
+    # Dealt by pairs of blocks, or the join above would leave a large group in one task.
+    links = saved(dealt.repartition("root", "left", "right").groupBy("root", "left", "right").applyInPandas(
         lambda frame: compare(frame, similarity), "node long, root long, links long"))
 
     roots = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
