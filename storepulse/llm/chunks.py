@@ -14,7 +14,7 @@ import numpy as np
 from storepulse.llm.spans import hash_spans, spans_of
 
 # Chunks remembered by one task before it starts anew.
-REMEMBERED = 1_500_000
+REMEMBERED = 800_000
 _SPACE = np.array([9 <= b <= 13 or b == 32 for b in range(256)])
 # White space beyond ASCII, in UTF-8: by first byte, the second byte and the third bytes.
 _RARE_SPACES = {0xC2: [(0x85, None), (0xA0, None)], 0xE1: [(0x9A, {0x80})],
