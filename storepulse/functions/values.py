@@ -14,7 +14,7 @@ MONEY_TOTAL = "decimal(38,2)"
 ACTIVITY_TYPES = ("Browse", "AddToCart", "Purchase")
 
 _TIME_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-_MONEY_TEXT = r"^[+-]?(\d+(\.\d{0,2})?|\.\d{1,2})$"
+_NUMBER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})?$"
 _INT_TEXT = r"^[+-]?\d{1,10}$"
 
 
@@ -29,8 +29,11 @@ def parse_time(text: Column) -> Column:
 
 
 def parse_money(text: Column) -> Column:
-    """A plain decimal number with at most two places, else NULL."""
-    return F.when(text.rlike(_MONEY_TEXT), text.cast(MONEY))
+    """A finite decimal number, rounded half up to two places.
+
+    NULL for any other text, and for a number too large for a money column.
+    """
+    return F.when(text.rlike(_NUMBER_TEXT), text.try_cast(MONEY))
 
 
 def parse_int(text: Column) -> Column:
@@ -46,10 +49,10 @@ def activity_kind(activity_type: Column) -> Column:
     and NULL map to NULL.
     """
     folded = casefold(activity_type)
-    expr = None
+    # Nearly all rows have the exact spelling, which needs no folding.
+    expr = F.when(activity_type.isin(*ACTIVITY_TYPES), activity_type)
     for name in ACTIVITY_TYPES:
-        cond = folded == name.lower()
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+        expr = expr.when(folded == name.lower(), F.lit(name))
     return expr
 
 

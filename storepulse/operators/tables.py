@@ -30,6 +30,13 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def next_batch(spark: SparkSession, path: str) -> int:
+    """A batch id greater than all in the table at ``path``; 0 for a new table."""
+    existing = read_batches(spark, path)
+    last = None if existing is None else existing.agg(F.max(BATCH)).first()[0]
+    return 0 if last is None else last + 1
+
+
 def overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` as partition ``batch=batch_id`` of the table at ``path``."""
     (df.withColumn(BATCH, F.lit(batch_id).cast("long"))

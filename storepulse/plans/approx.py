@@ -22,7 +22,7 @@ QUANTILE_ACCURACY = 10_000
 # Items tracked by the frequent-items sketch behind approx_top_k.
 TOP_K_TRACKED = 10_000
 # Fraction of sale rows read by the sampled peak-hour estimate.
-PEAK_SAMPLE_FRACTION = 0.5
+PEAK_SAMPLE_FRACTION = 0.9
 
 
 def distinct_estimate(col: str):

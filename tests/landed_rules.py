@@ -10,10 +10,10 @@ import csv
 import datetime as dt
 import re
 from collections import Counter, defaultdict
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 TIME = re.compile(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}")
-MONEY = re.compile(r"[+-]?(\d+(\.\d{0,2})?|\.\d{1,2})")
+NUMBER_CHARACTERS = set("0123456789+-.eE")
 
 
 def strip_cr(line):
@@ -46,9 +46,13 @@ def parse_time(text):
 
 
 def parse_money(text):
-    if text is None or not MONEY.fullmatch(text):
+    if not text or not set(text) <= NUMBER_CHARACTERS:
         return None
-    return Decimal(text)
+    try:
+        value = Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP)
+    except InvalidOperation:
+        return None
+    return value if abs(value) < 10**16 else None
 
 
 def get(fields, i):

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from storepulse.functions.values import parse_money
+from storepulse.sources.tables import Store
 from storepulse.plans import catalog, conversion, engagement, quality, revenue, timeofday
 from tests.compare import check_against_sql
 from tests.conftest import duck
@@ -88,3 +92,19 @@ def test_activity_dedup_reload_is_idempotent(spark, sf_mid):
     later = activity.where(F.col("ingested_at") >= F.lit("2026-03-01").cast("timestamp_ntz"))
     repeated = sorted(map(tuple, quality.load_activity_dedup(spark, later, path, batch_id=1).collect()))
     assert first == again == repeated
+
+
+def test_activity_dedup_reload_with_defaults_changes_nothing(spark, sf_small, tmp_path):
+    activity, path = Store(spark, sf_small).activity, str(tmp_path / "dedup")
+    first = sorted(map(tuple, quality.load_activity_dedup(spark, activity, path).collect()), key=str)
+    for again in (activity, activity.filter("log_id % 3 = 0")):
+        loaded = quality.load_activity_dedup(spark, again, path).collect()
+        assert sorted(map(tuple, loaded), key=str) == first
+
+
+def test_money_reads_any_finite_number(spark):
+    # Made up: numbers that landed files could hold.
+    texts = ["12.345", "1e3", "99999999999999999999.00", "nan", "inf", "", "1,2", "-.5", "7."]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_money(F.col("t"))).collect()
+    assert [None if r[0] is None else str(r[0]) for r in rows] == [
+        "12.35", "1000.00", None, None, None, None, None, "-0.50", "7.00"]
