@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma is a field separator when an even number of double quotes follows it
-# up to the end of the line, i.e. when it stands outside any quoted field.
-COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field after its comma: plain text and quoted stretches, read from the left.
+# A last quote without a partner is plain text.  The possessive repetitions never
+# backtrack, so the time is linear in the line and the stack stays flat.
+QUOTED_FIELD = r',((?:[^",]++|"[^"]*+"|")*+)'
 
 
 def strip_cr(line: Column) -> Column:
@@ -60,12 +61,13 @@ def _split_unquoted(line: Column, drop_trailing: bool) -> Column:
 def split_quoted(line: Column, drop_trailing: bool = True) -> Column:
     """Split a CSV line on commas outside double quotes.
 
-    Each field is unquoted and its value trimmed of surrounding spaces (spaces
-    around the quotes go too).  With ``drop_trailing`` the empty fields at the
+    Quotes pair up from the left of the line; one left over is an ordinary
+    character.  Each field is unquoted and its value trimmed of surrounding
+    spaces (spaces around the quotes go too).  With ``drop_trailing`` the empty fields at the
     end of the line are dropped.  Lines without a quote character, nearly all
     of them, take a plain split; only quoted lines pay for the quote-aware one.
     """
-    fields = F.transform(F.split(line, COMMA_OUTSIDE_QUOTES, -1),
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(QUOTED_FIELD), F.lit(1)),
                          lambda f: F.trim(unquote(F.trim(f))))
     quoted = drop_trailing_empty(fields) if drop_trailing else fields
     return F.when(F.instr(line, '"') == 0, _split_unquoted(line, drop_trailing)).otherwise(quoted)

@@ -58,9 +58,14 @@ def is_header(fields: Column, token: str) -> Column:
 
 
 def quoted_fields(landing: DataFrame, kind: str, drop_trailing: bool = True) -> DataFrame:
-    """Lines of ``kind`` with ``fields``: quote-aware, trimmed, CR removed."""
-    return of_kind(landing, kind).withColumn(
-        "fields", split_quoted(strip_cr(F.col("line")), drop_trailing=drop_trailing))
+    """Lines of ``kind`` with ``fields``: quote-aware, trimmed, CR removed.
+
+    The split passes through a one-row explode, below which later filters on
+    ``fields`` are not pushed; otherwise each line would be split once for the
+    filter and again for the columns.
+    """
+    fields = split_quoted(strip_cr(F.col("line")), drop_trailing=drop_trailing)
+    return of_kind(landing, kind).select("*", F.explode(F.array(fields)).alias("fields"))
 
 
 def plain_fields(landing: DataFrame, kind: str) -> DataFrame:

@@ -32,3 +32,19 @@ def test_split_matches_csv_module(spark):
     for i, line in enumerate(lines):
         want = [f.strip(" ") for f in next(csv.reader([line]))] if line else [""]
         assert got[i] == want, (line, got[i], want)
+
+
+def test_stray_and_very_many_quotes(spark):
+    many = '"' * 20_000
+    lines = {
+        '5,Monitor 24" wide,Tech,7.00': ["5", 'Monitor 24" wide', "Tech", "7.00"],
+        '"open,b': ['"open', "b"],
+        'a "x,y" b,c': ['a "x,y" b', "c"],
+        f"a,{many}": ["a", '"' * 9_999],
+        ",".join(['"q,"'] * 20_000): ["q,"] * 20_000,
+        "x" * 100_000 + ',"': ["x" * 100_000, '"'],
+        '"",': ["", ""],
+    }
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    got = df.select("line", split_quoted(F.col("line"), drop_trailing=False).alias("f")).collect()
+    assert {r.line: r.f for r in got} == lines
