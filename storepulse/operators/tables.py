@@ -88,30 +88,47 @@ def bucket_of(key: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
 
 
-def upsert(spark: SparkSession, updates: DataFrame, path: str, key: Sequence[str], version: str,
-           partition_by: str) -> DataFrame:
-    """Merge ``updates`` into the keyed table at ``path``: per key, the greatest ``version`` wins.
-
-    Only the partitions (``partition_by``, a function of the key) touched by
-    the updates are read and rewritten: the set of touched values is a scalar
-    subquery (bounded by the number of partitions) that the scan evaluates
-    before listing files.  Applying the same updates again, or in another
-    order, gives the same table.  Returns the rewritten partitions.
+def merge_rows(spark: SparkSession, updates: DataFrame, path: str, key: Sequence[str], version: str,
+               partition_by: str) -> None:
+    """Add to the keyed table at ``path`` the rows of ``updates`` newer than what it holds.
+
+    Nothing written before is replaced or removed, so a merge stopped half-way
+    loses no row, and merging the same updates again adds only what is missing.
+    ``read_merged`` gives the table: per key, the row of the greatest ``version``.
+
+    Only the partitions (``partition_by``, a function of the key) touched by the
+    updates are read, and only their keys and versions.
     """
-    from storepulse.session import ensure_checkpoint_dir
+    keys = list(dict.fromkeys([*key, partition_by]))
+    rows = latest_per_key(updates, keys, [version])
+    existing = read_batches(spark, path)
+    if existing is not None:
+        held = touched_partitions(existing, updates, partition_by).groupBy(*keys).agg(F.max(version).alias("_held"))
+        rows = (rows.join(held, keys, "left")
+                .where(F.col("_held").isNull() | (F.col(version) > F.col("_held"))).drop("_held"))
+    write_partitioned(rows, path, partition_by, "append")
 
-    ensure_checkpoint_dir(spark)
-    updates = updates.persist()
-    try:
-        rows = updates
-        existing = read_batches(spark, path)
-        if existing is not None:
-            touched = updates.select(F.collect_set(partition_by)).scalar()
-            rows = existing.where(F.array_contains(touched, F.col(partition_by))).unionByName(updates)
-        keys = list(dict.fromkeys([*key, partition_by]))
-        merged = latest_per_key(rows, keys, [version]).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_by).parquet(path))
-    finally:
-        updates.unpersist()
-    return merged
+
+def touched_partitions(table: DataFrame, updates: DataFrame, partition_by: str) -> DataFrame:
+    """The partitions of ``table`` that ``updates`` has rows for.
+
+    Their values are a scalar subquery (bounded by the number of partitions)
+    that the scan evaluates before listing files.
+    """
+    touched = updates.select(F.collect_set(partition_by)).scalar()
+    return table.where(F.array_contains(touched, F.col(partition_by)))
+
+
+def write_partitioned(df: DataFrame, path: str, partition_by: str, mode: str) -> None:
+    """Write ``df`` partitioned by a column, in few files per partition.
+
+    Rebalancing by that column first keeps every task from opening a file in
+    every partition, and still splits a partition too large for one task.
+    """
+    (df.hint("rebalance", partition_by).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_by).parquet(path))
+
+
+def read_merged(table: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """Per key, the row of the greatest ``version`` of a table that ``merge_rows`` writes."""
+    return latest_per_key(table, key, [version])

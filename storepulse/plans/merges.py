@@ -1,8 +1,9 @@
 """Batch merges into keyed tables: the catalog and revenue per sale date.
 
 Batches may arrive in any order and be applied more than once; every merge
-rewrites only the partitions it touches and gives the same table whatever the
-order or repetition.
+touches only the partitions it has rows for and gives the same table whatever
+the order or repetition.  A merge that was stopped is completed by applying its
+batch again.
 """
 
 from __future__ import annotations
@@ -11,31 +12,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.values import money_total
-from storepulse.operators.tables import bucket_of, read_batches, upsert
+from storepulse.operators.tables import (
+    bucket_of, merge_rows, read_batches, read_merged, touched_partitions, write_partitioned)
 from storepulse.plans.catalog import CATALOG_COLUMNS
 
 CATALOG_BUCKETS = 16
 
 
 def merge_catalog_batch(spark: SparkSession, lines: DataFrame, path: str) -> None:
-    """Upsert catalog lines into the product table at ``path``.
+    """Merge catalog lines into the product table at ``path``.
 
     A product's row is replaced only by a line with a greater line_no, so the
     table converges to each product's last line whatever the batch order.
     """
     rows = lines.select(*CATALOG_COLUMNS).withColumn("bucket", bucket_of(["product_id"], CATALOG_BUCKETS))
-    upsert(spark, rows, path, ["product_id"], "line_no", "bucket")
+    merge_rows(spark, rows, path, ["product_id"], "line_no", "bucket")
 
 
 def read_catalog_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*CATALOG_COLUMNS)
+    return read_merged(spark.read.parquet(path), ["product_id"], "line_no").select(*CATALOG_COLUMNS)
 
 
 def merge_daily_revenue_batch(spark: SparkSession, transactions: DataFrame, path: str) -> None:
     """Merge one batch of sale rows into revenue per (sale_date, product_id) at ``path``.
 
-    ``path``/ledger keeps one row per transaction_id (partitioned by sale date),
-    so a re-applied batch or a repeated sale is counted once;
+    ``path``/ledger keeps each transaction_id (partitioned by sale date), so a
+    re-applied batch or a repeated sale is counted once;
     ``path``/daily holds the totals, rebuilt only for the dates the batch
     touches, so late sales update earlier dates.
     """
@@ -44,12 +46,13 @@ def merge_daily_revenue_batch(spark: SparkSession, transactions: DataFrame, path
                     & F.col("revenue").isNotNull())
              .select("transaction_id", F.to_date("transaction_ts").alias("sale_date"), "product_id",
                      "revenue", "ingested_at"))
-    merged = upsert(spark, sales, path + "/ledger", ["transaction_id", "sale_date"], "ingested_at",
-                    "sale_date")
-    daily = (merged.groupBy("sale_date", "product_id")
+    ledger = path + "/ledger"
+    merge_rows(spark, sales, ledger, ["transaction_id"], "ingested_at", "sale_date")
+    held = read_merged(touched_partitions(spark.read.parquet(ledger), sales, "sale_date"),
+                       ["transaction_id", "sale_date"], "ingested_at")
+    daily = (held.groupBy("sale_date", "product_id")
              .agg(F.count(F.lit(1)).alias("sales"), money_total(F.sum("revenue")).alias("revenue")))
-    (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("sale_date").parquet(path + "/daily"))
+    write_partitioned(daily, path + "/daily", "sale_date", "overwrite")
 
 
 def read_daily_revenue(spark: SparkSession, path: str) -> DataFrame:

@@ -12,10 +12,11 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.values import activity_kind, money_total, ntz_literal
+from storepulse.operators.tables import bucket_of
 from storepulse.plans.catalog import catalog_current
 from storepulse.plans.quality import category_spellings
 from storepulse.session import ensure_checkpoint_dir
@@ -63,64 +64,43 @@ def _means(assigned: DataFrame, k: int) -> dict[int, tuple[tuple[float, ...], in
     return {r["segment"]: (tuple(r[f] for f in FEATURES), r["n"]) for r in rows if r["segment"] < k}
 
 
-def _seed_from_sample(features: DataFrame, k: int, sample_rows: int) -> list[tuple[float, ...]]:
-    """Centres from Lloyd's iterations on a bounded sample of users.
+def _seed_centres(features: DataFrame, k: int, seed: int) -> list[tuple[float, ...]]:
+    """Centres of Spark's own k-means over all users; fewer than ``k`` when points repeat."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
 
-    The sample is the ``sample_rows`` users with the smallest hash of their id
-    (a top-k, so each task sends at most that many rows), clustered on the
-    driver from quantile bands of x1+x2+x3.  Starting the full passes near the
-    answer keeps their number small.
-    """
-    import numpy as np
-
-    rows = (features.orderBy(F.xxhash64("user_id")).limit(sample_rows)
-            .select(*FEATURES).collect())
-    pts = np.array([[r[f] for f in FEATURES] for r in rows], dtype=float)
-    score = pts.sum(axis=1)
-    cuts = np.quantile(score, [i / k for i in range(1, k)]) if len(pts) else []
-    labels = np.searchsorted(cuts, score, side="left")
-    centres = np.array([pts[labels == i].mean(axis=0) if (labels == i).any() else np.zeros(len(FEATURES))
-                        for i in range(k)])
-    for _ in range(300):
-        dist = ((pts[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-        new_labels = dist.argmin(axis=1)
-        for i in range(k):
-            if (new_labels == i).any():
-                centres[i] = pts[new_labels == i].mean(axis=0)
-        if (new_labels == labels).all():
-            break
-        labels = new_labels
-    return [tuple(float(v) for v in c) for c in centres]
-
-
-def kmeans_fixed_point(features: DataFrame, k: int = 4, max_iter: int = 200,
-                       tol: float = 1e-12, sample_rows: int = 10_000) -> list[tuple[float, ...]]:
+    points = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features)
+    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-6).fit(points)
+    return [tuple(float(v) for v in c) for c in model.clusterCenters()]
+
+
+def kmeans_fixed_point(features: DataFrame, k: int = 4, max_passes: int = 1000,
+                       tol: float = 1e-12, seed: int = 7) -> list[tuple[float, ...]]:
     """Lloyd's k-means to a fixed point over a (user_id, x1, x2, x3) table.
 
-    Seeds come from a bounded sample (``_seed_from_sample``), so runs are
-    repeatable and start close to a fixed point.  Each iteration is then one
-    aggregation over the whole table; a segment left empty is re-seeded with
-    the point farthest from its centre.  Returns the centres ordered by
-    x1+x2+x3, least engaged first.
+    Starts from a k-means over the whole table that stops when its centres
+    barely move; each further pass is one aggregation over the table.  A
+    segment left empty moves to the point farthest from its centre, or is
+    dropped when every point lies on a centre.  Raises when ``max_passes``
+    passes reach no fixed point.  Returns the centres ordered by x1+x2+x3,
+    least engaged first.
     """
-    centres = _seed_from_sample(features, k, sample_rows)
-    for _ in range(max_iter):
+    centres = _seed_centres(features, k, seed)
+    for _ in range(max_passes):
         assigned = features.withColumn("segment", _nearest(centres))
-        found = _means(assigned, k)
-        new = []
-        for i in range(k):
-            if i in found:
-                new.append(found[i][0])
-            else:
-                own = F.least(*[_sq_dist(c) for c in centres])
-                far = (assigned.withColumn("_d", own)
-                       .agg(F.max_by(F.struct(*FEATURES), "_d").alias("p")).first()["p"])
-                new.append(tuple(far))
+        found = _means(assigned, len(centres))
+        new = [found[i][0] for i in sorted(found)]
+        if len(found) < len(centres):
+            own = F.least(*[_sq_dist(c) for c in centres])
+            far = (assigned.withColumn("_d", own)
+                   .agg(F.max_by(F.struct(*FEATURES), "_d").alias("p"), F.max("_d").alias("d")).first())
+            centres = new + [tuple(far["p"])] if far["d"] > 0 else new
+            continue
         moved = max(math.dist(a, b) for a, b in zip(centres, new))
         centres = new
-        if moved <= tol * (1.0 + max(math.hypot(*c) for c in centres)) and len(found) == k:
-            break
-    return sorted(centres, key=sum)
+        if moved <= tol * (1.0 + max(math.hypot(*c) for c in centres)):
+            return sorted(centres, key=sum)
+    raise RuntimeError(f"k-means reached no fixed point in {max_passes} passes")
 
 
 def user_engagement_segments(activity: DataFrame, transactions: DataFrame, k: int = 4) -> DataFrame:
@@ -208,6 +188,8 @@ def purchase_propensity(activity: DataFrame, transactions: DataFrame,
 # Implicit-feedback weight of each kind of signal for a (user, product) pair.
 SIGNAL_WEIGHTS = {"Browse": 1.0, "AddToCart": 3.0, "Purchase": 5.0, "sale": 5.0}
 
+ID_BUCKETS = 1024
+
 
 def preference_signals(activity: DataFrame, transactions: DataFrame, catalog: DataFrame,
                        before: dt.datetime | None = None) -> DataFrame:
@@ -231,6 +213,20 @@ def preference_signals(activity: DataFrame, transactions: DataFrame, catalog: Da
             .join(products, "product_id", "left_semi"))
 
 
+def dense_ids(ids: DataFrame, column: str, dense: str) -> DataFrame:
+    """Each distinct id with a whole number from 0 up, without gaps, as ``dense``.
+
+    Ids are numbered within hash buckets, each starting where the one before
+    ends, so no task sorts them all.
+    """
+    hashed = ids.select(column).distinct().withColumn("_bucket", bucket_of([column], ID_BUCKETS))
+    sizes = hashed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    starts = sizes.select("_bucket", (F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n")).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(column)) - 1
+    return (hashed.withColumn("_place", place).join(F.broadcast(starts), "_bucket")
+            .select(column, (F.col("_start") + F.col("_place")).cast("int").alias(dense)))
+
+
 def product_recommendations(activity: DataFrame, transactions: DataFrame, catalog: DataFrame,
                             k: int = 10, rank: int = 16, max_iter: int = 10, seed: int = 7,
                             before: dt.datetime | None = None) -> DataFrame:
@@ -244,35 +240,32 @@ def product_recommendations(activity: DataFrame, transactions: DataFrame, catalo
 
     ensure_checkpoint_dir(activity.sparkSession)
     pairs = preference_signals(activity, transactions, catalog, before).checkpoint()
-    bounds = pairs.agg(F.min("user_id"), F.max("user_id"), F.min("product_id"), F.max("product_id")).first()
-    if any(v is not None and not -(2**31) <= v < 2**31 for v in bounds):
-        raise ValueError("ALS needs user and product ids that fit in a 32-bit int; map them to dense ids first")
-    signals = pairs.select(F.col("user_id").cast("int").alias("user"), F.col("product_id").cast("int").alias("item"),
-                           "weight")
+    # ALS takes 32-bit ids only.
+    users = dense_ids(pairs, "user_id", "user").checkpoint()
+    items = dense_ids(pairs, "product_id", "item").checkpoint()
+    signals = pairs.join(users, "user_id").join(items, "product_id").select("user", "item", "weight")
     als = ALS(userCol="user", itemCol="item", ratingCol="weight", implicitPrefs=True, rank=rank,
               maxIter=max_iter, regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop",
               checkpointInterval=5)
     model = als.fit(signals)
     recs = model.recommendForAllUsers(k)
-    return (recs.select(F.col("user").cast("long").alias("user_id"),
-                        F.posexplode("recommendations").alias("pos", "rec"))
-            .select("user_id", (F.col("pos") + 1).alias("rank"),
-                    F.col("rec.item").cast("long").alias("product_id"),
-                    F.col("rec.rating").alias("score")))
+    ranked = recs.select("user", F.posexplode("recommendations").alias("pos", "rec"))
+    return (ranked.withColumn("item", F.col("rec.item")).join(users, "user").join(items, "item")
+            .select("user_id", (F.col("pos") + 1).alias("rank"), "product_id", F.col("rec.rating").alias("score")))
 
 
 # ---------------------------------------------------------------- forecast
 
-def daily_revenue_forecast(transactions: DataFrame, horizon_days: int = 14, weeks: int = 4,
+def daily_revenue_forecast(transactions: DataFrame, horizon_days: int = 14, half_life_weeks: float = 2.0,
                            as_of: dt.date | None = None) -> DataFrame:
     """Daily revenue per category for ``horizon_days`` after the last sale date.
 
     With ``as_of`` only sales up to that date are used and the forecast starts
     the day after it (for back-testing against what happened).
 
-    A seasonal mean: each forecast day gets the category's mean revenue on
-    the same weekday over the last ``weeks`` weeks of data, days without
-    sales counting as zero.  Categories are the majority spelling of each
+    A seasonal mean: each forecast day gets the category's weighted mean
+    revenue on the same weekday over all weeks of data, a day's weight halving
+    every ``half_life_weeks`` and days without sales counting as zero.  Categories are the majority spelling of each
     trimmed, case-folded group, so stray spellings join their category.
     """
     rows = transactions.where(F.col("transaction_ts").isNotNull() & F.col("category").isNotNull()
@@ -288,9 +281,15 @@ def daily_revenue_forecast(transactions: DataFrame, horizon_days: int = 14, week
              .join(spelled, "category")
              .groupBy(F.col("name").alias("category"), "sale_date").agg(F.sum("revenue").alias("revenue")))
     last = daily.select(F.max("sale_date")).scalar()
-    recent = daily.where(F.col("sale_date") > F.date_sub(last, weeks * 7))
-    seasonal = (recent.groupBy("category", F.weekday("sale_date").alias("wd"))
-                .agg((F.sum("revenue") / F.lit(weeks)).alias("mean_revenue")))
+    first = daily.select(F.min("sale_date")).scalar()
+    decay = 0.5 ** (1.0 / half_life_weeks)
+    days_ago = F.datediff(last, F.col("sale_date"))
+    weighted = F.col("revenue").cast("double") * F.pow(F.lit(decay), F.floor(days_ago / 7))
+    # All days of one weekday lie whole weeks apart, so their weights are a geometric series.
+    n_weeks = F.floor((F.datediff(last, first) - F.first(F.pmod(days_ago, F.lit(7)))) / 7) + 1
+    weights = (1 - F.pow(F.lit(decay), n_weeks)) / (1 - decay)
+    seasonal = (daily.groupBy("category", F.weekday("sale_date").alias("wd"))
+                .agg((F.sum(weighted) / weights).alias("mean_revenue")))
     horizon = (daily.select("category").distinct()
                .select("category", F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days)))
                        .alias("forecast_date")))

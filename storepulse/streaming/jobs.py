@@ -7,8 +7,9 @@ Parquet tables in a way that is safe to replay:
 
 * windowed counts use a watermark and the append-mode file sink, which is
   exactly-once by itself;
-* keyed results are upserted per micro-batch with the batch id as version,
-  so a replayed batch writes the same values again;
+* keyed results are appended per micro-batch and read back as each key's
+  latest value, so a replayed batch writes the same values again and a stopped
+  one loses nothing written before;
 * append-only outputs write one partition per batch id, overwritten if the
   batch runs again.
 
@@ -27,14 +28,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from storepulse.functions.values import instant_as_ntz, money_total, ntz_as_instant, ratio, ratio_or_zero
 from storepulse.operators.latest import latest_per_key
 from storepulse.operators.tables import (
-    BATCH, append_first_arrivals, bucket_of, overwrite_batch, read_batches, upsert)
+    BATCH, append_first_arrivals, overwrite_batch, read_batches)
 from storepulse.plans.quality import ACTIVITY_COLUMNS, is_late, log_id_range
 from storepulse.plans.timeofday import peak_hours
 from storepulse.sources.landing import file_lines, parse_activity
 
-KEY_BUCKETS = 16
-
-
 def read_arrivals(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream over Parquet files arriving in ``path``, oldest files first."""
     reader = spark.readStream.schema(schema)
@@ -52,19 +50,6 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
         raise RuntimeError(f"streaming query failed: {err}")
 
 
-def _upsert_batches(path: str, key: list[str]) -> Callable[[DataFrame, int], None]:
-    """foreachBatch body: upsert absolute per-key values, the batch id as version."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.withColumn("_epoch", F.lit(batch_id).cast("long"))
-                .withColumn("bucket", bucket_of(key, KEY_BUCKETS)))
-        upsert(batch.sparkSession, rows, path, key, "_epoch", "bucket")
-    return write
-
-
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("_epoch", "bucket")
-
-
 # ---------------------------------------------------------------- keyed running totals
 
 SNAPSHOT_EVERY = 20
@@ -124,22 +109,25 @@ def user_interaction_counts(activity: DataFrame, table: str, checkpoint: str,
     run_until_caught_up(writer, checkpoint)
 
 
-def product_revenue_upsert(transactions: DataFrame, table: str, checkpoint: str) -> None:
-    """Per-product sale rows and exact revenue, upserted into ``table`` per micro-batch."""
+def product_revenue_upsert(transactions: DataFrame, table: str, checkpoint: str,
+                           snapshot_every: int = SNAPSHOT_EVERY) -> None:
+    """Per-product sale rows and exact revenue, kept current in a merge-on-read ``table``."""
     totals = (transactions.where(F.col("product_id").isNotNull() & F.col("revenue").isNotNull())
               .groupBy("product_id")
               .agg(F.count(F.lit(1)).alias("sales"), money_total(F.sum("revenue")).alias("total_revenue")))
-    writer = totals.writeStream.outputMode("update").foreachBatch(_upsert_batches(table, ["product_id"]))
+    writer = totals.writeStream.outputMode("update").foreachBatch(
+        _append_deltas(table, ["product_id"], snapshot_every))
     run_until_caught_up(writer, checkpoint)
 
 
 def read_product_revenue(spark: SparkSession, table: str) -> DataFrame:
-    t = read_keyed(spark, table)
+    t = read_state(spark, table, ["product_id"])
     return t.select("product_id", "sales", "total_revenue",
                     ratio(F.col("total_revenue"), F.col("sales")).alias("avg_revenue"))
 
 
-def product_conversion(activity: DataFrame, transactions: DataFrame, table: str, checkpoint: str) -> None:
+def product_conversion(activity: DataFrame, transactions: DataFrame, table: str, checkpoint: str,
+                       snapshot_every: int = SNAPSHOT_EVERY) -> None:
     """Per-product conversion kept current from both streams; late rows are never dropped.
 
     Both streams become one tagged stream, so a single keyed state holds each
@@ -158,12 +146,13 @@ def product_conversion(activity: DataFrame, transactions: DataFrame, table: str,
                   F.count_if(~F.col("is_sale")).alias("interactions"),
                   F.count_if("is_sale").alias("sales"),
                   F.sum("revenue").alias("total_revenue")))
-    writer = state.writeStream.outputMode("update").foreachBatch(_upsert_batches(table, ["product_id"]))
+    writer = state.writeStream.outputMode("update").foreachBatch(
+        _append_deltas(table, ["product_id"], snapshot_every))
     run_until_caught_up(writer, checkpoint)
 
 
 def read_product_conversion(spark: SparkSession, table: str) -> DataFrame:
-    t = read_keyed(spark, table)
+    t = read_state(spark, table, ["product_id"])
     return t.select("product_id", "category", "interactions", "sales",
                     ratio_or_zero(F.col("sales"), F.col("interactions")).alias("conversion_rate"),
                     money_total(F.coalesce("total_revenue", F.lit(0))).alias("total_revenue"))
