@@ -39,6 +39,15 @@ def first_rows(df: DataFrame, n: int, *order: Column | str) -> DataFrame:
     return saved(df.orderBy(*order).limit(n))
 
 
+def among_first(pick: Column, n: int, total: Column | int) -> Column:
+    """Whether a 64-bit hash can be among the ``n`` least of about ``total`` different ones.
+
+    Twice ``n`` and a few more are expected to pass at any size of table.  Without
+    this filter every task sends its own ``n`` rows to the one task that picks.
+    """
+    return (pick.cast("double") / 2.0 ** 64 + 0.5) * total <= 2.0 * n + 100
+
+
 def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROWS) -> DataFrame:
     """A broadcast hint only where the counted ``rows`` are within ``limit``."""
     return F.broadcast(df) if rows <= limit else df

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storepulse.llm.common import id_fold, read_documents, text_blocks
+from storepulse.llm.common import among_first, id_fold, read_documents, text_blocks
 
 UNDETERMINED = "und"
 # Bounds of the training sample: languages (the most frequent), documents of each, characters of each.
@@ -153,7 +153,8 @@ def train_on(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", la
                                                    F.lit(SAMPLE_CHARS)).alias("text"))
     languages = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(SAMPLE_LANGUAGES)
     nth = F.row_number().over(Window.partitionBy("lang").orderBy("pick", "text"))
-    sample = (rows.join(F.broadcast(languages.select("lang")), "lang").withColumn("nth", nth)
+    sample = (rows.join(F.broadcast(languages), "lang")
+              .filter(among_first(F.col("pick"), SAMPLE_DOCS, F.col("count"))).withColumn("nth", nth)
               .filter(F.col("nth") <= SAMPLE_DOCS).orderBy("lang", "nth").select("lang", "text").collect())
     return fit_tagger([r.text.encode() for r in sample], [r.lang for r in sample]) if sample else None
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storepulse.llm.common import first_rows, saved
+from storepulse.llm.common import among_first, first_rows, saved
 from storepulse.sources.tables import read_table
 
 NEAREST = 20
@@ -159,7 +159,9 @@ def search(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST, cover
     total = vectors.count()
     if not total:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    sample = first_rows(vectors, SAMPLE_VECTORS, F.xxhash64("vec_id"), "vec_id").toPandas()
+    pick = F.xxhash64("vec_id")
+    sample = first_rows(vectors.filter(among_first(pick, SAMPLE_VECTORS, total)),
+                        SAMPLE_VECTORS, pick, "vec_id").toPandas()
     depth = min(max(0, round(np.log2(total / PARTITION_VECTORS))), int(np.log2(max(1, len(sample) / 32))))
     router = fit_router(np.stack(sample.vector.to_numpy()), depth)
 

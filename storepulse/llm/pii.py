@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm.common import first_rows, read_documents, text_blocks
+from storepulse.llm.common import among_first, first_rows, read_documents, text_blocks
 
 KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)
@@ -239,10 +239,12 @@ def find_spans(text: str, field: SegmentField) -> tuple[list[Span], list[Span]]:
 
 
 def train_on(docs: DataFrame, text_col: str = "text") -> SegmentField:
-    """Fit on parts of SAMPLE_TEXTS texts that hold a digit or an @, chosen by a hash of the text."""
+    """Fit on parts of SAMPLE_TEXTS different texts that hold a digit or an @, chosen by a hash of the text."""
     texts = docs.select(F.col(text_col).alias("text")).filter("text rlike '[0-9@]'")
     parts = (texts.select(F.xxhash64("text").alias("pick"), F.regexp_instr("text", F.lit("[0-9]{4}|[0-9][.][0-9]|@")).alias("at"), "text")
              .select("pick", F.expr(f"substring(text, greatest(at - {SAMPLE_CHARS // 2}, 1), {SAMPLE_CHARS})").alias("text")))
+    total = texts.agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0]
+    parts = parts.filter(among_first(F.col("pick"), SAMPLE_TEXTS, total)).distinct()
     return fit_field([r.text for r in first_rows(parts, SAMPLE_TEXTS, "pick", "text").collect()])
 
 

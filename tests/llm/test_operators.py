@@ -8,10 +8,12 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from storepulse.llm import (bpe, exact_dedup, language, licenses, neighbours, ngram_join, packing, pii, quality,
                             suffix_dedup)
+from storepulse.llm.common import among_first
 
 LONG = "the quick brown fox jumps over the lazy dog while seven wizards mix potions near a quiet river bank tonight "
 ROWS = [  # invented texts: copies, near copies, nulls, empties, one very long text
@@ -157,3 +159,10 @@ def test_empty_tables(spark, docs):
                   packing.pack(none, path), pii.redact(none, pii.train_on(none)), language.predict(none, language.train_on(none)),
                   quality.measured(none), licenses.scan(none.withColumn("path", none.text))):
         assert found.count() == 0
+
+
+def test_sample_filter_keeps_the_least_hashes(spark):
+    rows = spark.range(200_000).select(F.xxhash64("id").alias("pick"))
+    few = rows.filter(among_first(F.col("pick"), 400, 200_000))
+    assert 400 <= few.count() <= 2000
+    assert few.orderBy("pick").limit(400).collect() == rows.orderBy("pick").limit(400).collect()
