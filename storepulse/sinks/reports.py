@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 # Header of the merged top-products CSV, in the order of its columns.
 MERGED_CSV_HEADER = ["Category", "ProductName", "TotalRevenue", "Price"]
 
+# A keyed JSON line: key, tab, [name, revenue, price].  Money has at most two
+# decimal places, so that reading it as a decimal changes no value.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_MONEY = r"-?\d+(?:\.\d{1,2}0*)?(?:[eE]\+?\d+)?"
+KEYED_LINE = rf"^({_STRING})\t(\[\s*(?:{_STRING}|null)\s*,\s*{_MONEY}\s*,\s*(?:{_MONEY}|null)\s*\])\s*$"
+
 
 def text_of(col: Column) -> Column:
     """A value as report text: NULL prints as an empty string."""
@@ -71,24 +77,18 @@ def read_keyed_json(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     """
     raw = (spark.read.option("pathGlobFilter", "part-*").text(path)
            .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")))
-    split = r"^([^\t]*)\t(.*)$"
-    key_text = F.regexp_extract("line", split, 1)
-    array_text = F.regexp_extract("line", split, 2)
-    key = F.when(key_text.startswith('"'), F.get_json_object(F.concat(F.lit("["), key_text, F.lit("]")), "$[0]"))
-    items = F.from_json(F.when(array_text.startswith("["), array_text), "array<string>")
-    parsed = raw.select(
-        "file_name", "line",
-        F.col("line").rlike(split).alias("_tabbed"),
-        key.alias("category"), items.alias("_items"))
-    good = (F.col("_tabbed") & F.col("category").isNotNull() & F.col("_items").isNotNull()
-            & (F.size("_items") == 3))
+    key_text = F.regexp_extract("line", KEYED_LINE, 1)
+    key = F.get_json_object(F.concat(F.lit("["), key_text, F.lit("]")), "$[0]")
+    parsed = raw.select("file_name", "line", key.alias("category"),
+                        F.from_json(F.regexp_extract("line", KEYED_LINE, 2), "array<string>").alias("_items"))
+    good = F.col("category").isNotNull() & F.coalesce(F.size("_items") == 3, F.lit(False))
     rev_text, price_text = F.get(F.col("_items"), 1), F.get(F.col("_items"), 2)
     typed = parsed.select(
         "file_name", "line", "category",
         F.get(F.col("_items"), 0).alias("product_name"),
         rev_text.try_cast("decimal(38,2)").alias("total_revenue"),
         price_text.try_cast("decimal(18,2)").alias("price"),
-        (good & rev_text.isNotNull() & rev_text.try_cast("decimal(38,2)").isNotNull()
+        (good & rev_text.try_cast("decimal(38,2)").isNotNull()
          & (price_text.isNull() | price_text.try_cast("decimal(18,2)").isNotNull())).alias("_ok"))
     rows = typed.where("_ok").select("category", "product_name", "total_revenue", "price")
     malformed = typed.where(~F.col("_ok")).select("file_name", "line")
