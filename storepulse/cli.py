@@ -1,6 +1,8 @@
 """Command line for the batch jobs: tables or landed files in, reports or tables out.
 
     python -m storepulse.cli <job> (--root TABLES | --landed FILES) --out FOLDER
+    python -m storepulse.cli <job> [--activity CSV] [--transactions CSV] [--catalog CSV] --out FOLDER
+    python -m storepulse.cli top_products_csv_export --parts FOLDER --out FOLDER
 
 (with the repository on PYTHONPATH; under spark-submit, pass the package with
 --py-files and this module as the application).
@@ -11,11 +13,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.plans import landed
 from storepulse.session import build_session
-from storepulse.sources.landing import parse_activity, parse_transactions, read_landed_files
+from storepulse.sources.landing import parse_activity, parse_transactions, read_landed_files, read_plain_files
 from storepulse.sources.tables import Store
 
 REPORT_JOBS = {
@@ -34,21 +36,47 @@ TABLE_JOBS = {
 }
 
 
+EXPORT_JOB = "top_products_csv_export"
+KINDS = ("activity", "transactions", "catalog")
+
+
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", choices=sorted([*REPORT_JOBS, *TABLE_JOBS, "activity_ingest", "transactions_ingest"]))
-    source = parser.add_mutually_exclusive_group(required=True)
+    parser.add_argument("job", choices=sorted([*REPORT_JOBS, *TABLE_JOBS, "activity_ingest", "transactions_ingest",
+                                                EXPORT_JOB]))
+    source = parser.add_mutually_exclusive_group()
     source.add_argument("--root", help="folder holding landing_lines.parquet")
     source.add_argument("--landed", help="folder holding landing/{activity,transactions,catalog}/... CSV files")
+    source.add_argument("--parts", help=f"{EXPORT_JOB}: folder of keyed JSON part files")
+    for kind in KINDS:
+        parser.add_argument(f"--{kind}", help=f"ordinary {kind} CSV: a file, folder or pattern")
     parser.add_argument("--out", required=True, help="output folder (must not exist)")
     parser.add_argument("--strict", action="store_true", help="ingest jobs: refuse input with flagged lines")
-    return parser.parse_args(argv)
+    args = parser.parse_args(argv)
+    plain = any(getattr(args, kind) for kind in KINDS)
+    if plain + bool(args.root or args.landed or args.parts) != 1:
+        parser.error("give one source: --root, --landed, --parts or ordinary CSV paths")
+    if (args.job == EXPORT_JOB) != bool(args.parts):
+        parser.error(f"--parts goes with {EXPORT_JOB} only")
+    return args
+
+
+def read_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The raw lines named by the arguments; a kind without a path has none."""
+    if args.root:
+        return Store(spark, args.root).landing
+    if args.landed:
+        return read_landed_files(spark, args.landed)
+    return read_plain_files(spark, {kind: getattr(args, kind) for kind in KINDS if getattr(args, kind)})
 
 
 def run(spark: SparkSession, argv: list[str]) -> None:
     """Run one job in an existing session."""
     args = parse_args(argv)
-    lines = Store(spark, args.root).landing if args.root else read_landed_files(spark, args.landed)
+    if args.job == EXPORT_JOB:
+        landed.top_products_csv_export(spark, args.parts, args.out)
+        return
+    lines = read_lines(spark, args)
     if args.job in REPORT_JOBS:
         REPORT_JOBS[args.job](lines, args.out)
     elif args.job in TABLE_JOBS:

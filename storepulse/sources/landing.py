@@ -8,6 +8,8 @@ parsing is a map-only stage that scales with the number of lines.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,26 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
                         F.col("col").alias("line"))
 
 
+def read_plain_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Lines of ordinary CSV files, one path (file, folder or pattern) per kind, as landed lines.
+
+    Kinds are 'activity', 'transactions' and 'catalog'.  Activity and
+    transaction files are read in splits, whatever their size, and their lines
+    have no numbers; only the catalog's lines are ordered and so numbered.
+    """
+    parts = []
+    for kind, path in paths.items():
+        name = F.concat(F.lit(f"landing/{kind}/"), F.col("_metadata.file_name")).alias("file_name")
+        if kind == "catalog":
+            lines = spark.read.text(path, wholetext=True).select(name, F.posexplode(file_lines(F.col("value"))))
+            parts.append(lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"),
+                                      F.col("col").alias("line")))
+        else:
+            parts.append(spark.read.text(path, lineSep="\n")
+                         .select(name, F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def file_lines(text: Column) -> Column:
     """A whole file's text as its array of lines (none for an empty file).
 
