@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storepulse.functions.values import MONEY_TOTAL, money_total
+from storepulse.functions.text import casefold
+from storepulse.functions.values import MONEY_TOTAL, money_total, ratio
 from storepulse.plans.catalog import current_categories
 from storepulse.sources.tables import Store
 
@@ -73,6 +74,30 @@ def category_repeat_buyers(transactions: DataFrame, catalog: DataFrame) -> DataF
                  F.count_if("returning").alias("returning_buyers")))
 
 
+def product_affinity_by_category(transactions: DataFrame) -> DataFrame:
+    """Per ordered pair of categories with a common buyer: the share of the first's buyers who also bought in the other.
+
+    Categories compare trimmed and in lower case.  Buyers are first counted per
+    set of categories they bought in, so pairs are formed once per set and not
+    once per buyer.
+    """
+    rows = transactions.where(F.col("user_id").isNotNull() & F.col("category").isNotNull())
+    per_user = rows.groupBy("user_id").agg(F.array_sort(F.collect_set(casefold(F.col("category")))).alias("bought"))
+    sets = per_user.groupBy("bought").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (sets.select("bought", "n", F.explode("bought").alias("category"))
+             .select("category", "n", F.explode("bought").alias("other_category"))
+             .groupBy("category", "other_category").agg(F.sum("n").alias("shared_buyers")))
+    same = F.col("category") == F.col("other_category")
+    buyers = F.max(F.when(same, F.col("shared_buyers"))).over(Window.partitionBy("category"))
+    return (pairs.withColumn("buyers", buyers).where(~same)
+            .select("category", "other_category", "buyers", "shared_buyers",
+                    ratio(F.col("shared_buyers"), F.col("buyers")).alias("share")))
+
+
+def run_product_affinity_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return product_affinity_by_category(Store(spark, root).transactions)
+
+
 def run_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     return rfm_scores(Store(spark, root).transactions)
 
@@ -94,3 +119,13 @@ SELECT category, sale_month, count(*) AS buyers, count(*) FILTER (WHERE NOT is_r
        count(*) FILTER (WHERE is_returning) AS returning_buyers
 FROM f GROUP BY 1, 2
 """
+
+PRODUCT_AFFINITY_BY_CATEGORY_SQL = """
+WITH b AS (SELECT DISTINCT user_id, lower(trim(category)) AS category FROM store_transactions
+           WHERE user_id IS NOT NULL AND category IS NOT NULL),
+n AS (SELECT category, count(*) AS buyers FROM b GROUP BY 1)
+SELECT x.category, y.category AS other_category, any_value(n.buyers) AS buyers, count(*) AS shared_buyers,
+       count(*) / any_value(n.buyers)::DOUBLE AS share
+FROM b x JOIN b y ON x.user_id = y.user_id AND x.category <> y.category JOIN n ON n.category = x.category
+GROUP BY 1, 2
+"""

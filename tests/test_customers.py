@@ -31,3 +31,8 @@ def test_rfm_scores(spark, sf_mid):
         scores = [getattr(r, score) for r in ordered]
         assert scores == sorted(scores)
     assert {r.r_score for r in rows} == {1, 2, 3, 4, 5}
+
+
+def test_product_affinity_by_category(spark, sf_mid):
+    check_against_sql(customers.run_product_affinity_by_category(spark, sf_mid), duck(sf_mid),
+                      customers.PRODUCT_AFFINITY_BY_CATEGORY_SQL)

@@ -93,6 +93,8 @@ def fixture_root():
 
 ALL = {**CASES, **QUALITY_CASES,
        "category_repeat_buyers": (customers.run_category_repeat_buyers, customers.CATEGORY_REPEAT_BUYERS_SQL),
+       "product_affinity_by_category": (customers.run_product_affinity_by_category,
+                                        customers.PRODUCT_AFFINITY_BY_CATEGORY_SQL),
        "agg_tagged_counts": (steps.run_agg_tagged_counts, steps.AGG_TAGGED_COUNTS_SQL),
        "join_catalog": (steps.run_join_catalog, steps.JOIN_CATALOG_SQL)}
 
