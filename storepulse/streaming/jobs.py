@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -33,6 +33,7 @@ from storepulse.plans.quality import ACTIVITY_COLUMNS, is_late, log_id_range
 from storepulse.plans.timeofday import peak_hours
 from storepulse.sources.landing import file_lines, parse_activity
 
+
 def read_arrivals(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream over Parquet files arriving in ``path``, oldest files first."""
     reader = spark.readStream.schema(schema)
@@ -187,6 +188,22 @@ def read_latest_epoch(spark: SparkSession, table: str) -> DataFrame:
 
 # ---------------------------------------------------------------- event-time windows
 
+def on_arrival_clock(rows: DataFrame, event_ts: str, keep: str, lateness: str) -> DataFrame:
+    """``event_at`` and the column ``keep`` of a stream whose windows close by arrival time.
+
+    The arrival times join the stream as rows with a watermark of their own and
+    without ``keep``.  Spark moves on with the slower of the two watermarks
+    (``spark.sql.streaming.multipleWatermarkPolicy`` must be ``min``, its
+    default), so a row dated in the future closes no window before that time
+    has come; until then its own window stays open.
+    """
+    def timed(ts: str, value: Column) -> DataFrame:
+        return (rows.select(ntz_as_instant(F.col(ts)).alias("event_at"), value.alias(keep))
+                .withWatermark("event_at", lateness))
+    clock = timed("ingested_at", F.lit(None).cast(rows.schema[keep].dataType))
+    return timed(event_ts, F.col(keep)).unionByName(clock).where(F.col("event_at").isNotNull())
+
+
 def daily_active_users(activity: DataFrame, out: str, checkpoint: str,
                        lateness: str = "24 hours") -> None:
     """Distinct active users per day, each day written once its lateness allowance passed.
@@ -198,8 +215,7 @@ def daily_active_users(activity: DataFrame, out: str, checkpoint: str,
     below the watermark: that way a heartbeat row, with only times set, still
     advances event time and closes the last days when the source goes quiet.
     """
-    timed = activity.withColumn("event_at", ntz_as_instant(F.col("activity_ts"))).withWatermark("event_at", lateness)
-    pairs = (timed.where(F.col("event_at").isNotNull())
+    pairs = (on_arrival_clock(activity, "activity_ts", "user_id", lateness)
              .groupBy(F.window("event_at", "1 day").alias("day"), "user_id").agg(F.count(F.lit(1)).alias("n")))
     per_day = pairs.groupBy("day").agg(F.count("user_id").alias("active_users"))
     out_rows = (per_day.where(F.col("active_users") > 0)
@@ -217,9 +233,7 @@ def category_hourly_windows(transactions: DataFrame, out: str, checkpoint: str,
     that aggregate value.  A filter on the category itself would be pushed
     below the watermark.
     """
-    timed = (transactions.withColumn("event_at", ntz_as_instant(F.col("transaction_ts")))
-             .withWatermark("event_at", lateness))
-    counts = (timed.where(F.col("event_at").isNotNull())
+    counts = (on_arrival_clock(transactions, "transaction_ts", "category", lateness)
               .groupBy(F.window("event_at", "1 hour").alias("w"), "category")
               .agg(F.count("category").alias("purchases")))
     out_rows = (counts.where(F.col("purchases") > 0)
