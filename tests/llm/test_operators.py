@@ -132,6 +132,25 @@ def test_quality_of_held_out_documents(spark, sf_mid):
     assert (rows.predicted == rows.quality).mean() > 0.95 and rows.score.between(0, 1).all()
 
 
+def test_quality_of_odd_rows(docs):
+    rows = quality.measured(docs)
+    model = quality.fit(rows.filter("doc_id in (1, 4, 5, 7)").withColumn("label", (F.col("doc_id") < 5).cast("double")))
+    for found in (quality.score(rows, model), quality.score(rows, None)):
+        scores = [r.score for r in found.collect()]
+        assert len(scores) == len(ROWS) and all(0 <= s <= 1 for s in scores)
+
+
+def test_neighbours_of_few_and_equal_vectors(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 0.0]), (4, [0.0, 1.0]), (5, [None, 1.0]), (6, [])]
+    frame = spark.createDataFrame(rows, "vec_id long, vector array<double>").withColumn("part", F.lit("x"))
+    vectors = neighbours.usable(frame, "vec_id", "vector")
+    found = neighbours.search(vectors, vectors.filter("vec_id = 2")).collect()
+    got = [(r.query_id, r.rank, r.vec_id, r.score) for r in found]
+    assert sorted(got) == [(2, 1, 1, 1.0), (2, 2, 3, 1.0), (2, 3, 4, 0.0)]
+    none = vectors.limit(0)
+    assert neighbours.search(none, none).count() == neighbours.search(vectors, none).count() == 0
+
+
 def test_neighbours_recall(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(12, 16))[rng.integers(0, 12, 9000)] + 0.3 * rng.normal(size=(9000, 16))
@@ -156,7 +175,8 @@ def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = tokenizer(packing.TOKENIZER_FILE)
     for found in (exact_dedup.drop_duplicates(none), ngram_join.near_duplicates(none), suffix_dedup.remove_repeats(none),
-                  packing.pack(none, path), pii.redact(none, pii.train_on(none)), language.predict(none, language.train_on(none)),
+                  packing.pack(none, path), bpe.encode(none, tokenizer("word_bpe_49k.json")),
+                  pii.redact(none, pii.train_on(none)), language.predict(none, language.train_on(none)),
                   quality.measured(none), licenses.scan(none.withColumn("path", none.text))):
         assert found.count() == 0
 
