@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -171,6 +172,31 @@ def test_licences(spark):
                    5: (None, "none")}
 
 
+def test_licence_files_are_judged_as_wholes(spark):
+    # Licence texts wrapped anew under an invented holder, and invented source files below them.
+    texts = dict(licenses.full_texts())
+    rows = [(i, f"{name}/LICENSE", "Copyright 2020 Jo Doe. All rights reserved.\n\n" + textwrap.fill(text, 60))
+            for i, (name, text) in enumerate(texts.items())]
+    rows += [(i + 100, f"{name}/src/a.c", "int a;") for i, name in enumerate(texts)]
+    got = {r.path: r.licence for r in licenses.scan(
+        spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
+    assert len(texts) > 15 and got == {path: path.split("/")[0] for _, path, _ in rows}
+
+
+def test_licence_headers_are_judged_as_paragraphs(spark):
+    header = """/* Copyright 2020 Jo Doe. All rights reserved.
+ *
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version {} of the License, or
+ * (at your option) any later version.
+ */
+
+int a;"""
+    files = spark.createDataFrame([(i, f"{i}.c", header.format(i)) for i in (2, 3)], "doc_id long, path string, text string")
+    assert {r.doc_id: r.licence for r in licenses.scan(files).collect()} == {2: "GPL-2.0", 3: "GPL-3.0"}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = tokenizer(packing.TOKENIZER_FILE)
