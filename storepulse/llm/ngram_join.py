@@ -113,8 +113,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words: int
     """Every row with its class of linked documents and its number of links.
 
     Two rows are linked when the Jaccard similarity of their sets of ``words``
-    consecutive words (lower-cased; letters and digits) is at least
-    ``similarity``; rows joined by a chain of links share a class.  Returns
+    consecutive words (lower-cased; letters and digits, or single characters of
+    scripts without spaces) is at least ``similarity``; rows joined by a chain of links share a class.  Returns
     doc_id, class_id (the smallest doc_id of the class), n_links (rows linked
     with this one, copies included) and text_key.  Shorter texts have one
     n-gram of all their words; texts without words, null ones too, have equal

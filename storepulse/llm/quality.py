@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.llm.common import id_fold, read_documents, saved, text_blocks
-from storepulse.llm.spans import WORD_BYTES, hash_spans, mixed, spans_of, word_ngrams
+from storepulse.llm.spans import hash_spans, mixed, spans_of, word_ngrams, word_spans
 from storepulse.sources.tables import read_table
 
 FOURIER_FEATURES = 256
@@ -45,7 +45,7 @@ def statistics_of(buf: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     n, size = len(offsets) - 1, np.maximum(np.diff(offsets), 1)
     text = np.repeat(np.arange(n), np.diff(offsets))
     shares = np.bincount(text * 10 + _CLASSES[buf], minlength=n * 10).reshape(n, 10) / size[:, None]
-    start, end, doc = spans_of(WORD_BYTES[buf], offsets)
+    start, end, doc = word_spans(buf, offsets)
     words, length = np.bincount(doc, minlength=n), (end - start).astype(float)
     mean = np.bincount(doc, length, n) / np.maximum(words, 1)
     spread = np.sqrt(np.maximum(np.bincount(doc, length ** 2, n) / np.maximum(words, 1) - mean ** 2, 0))

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from storepulse.llm import (bpe, exact_dedup, language, licenses, neighbours, ngram_join, packing, pii, quality,
                             suffix_dedup)
 from storepulse.llm.common import among_first
+from storepulse.llm.spans import word_spans
 
 LONG = "the quick brown fox jumps over the lazy dog while seven wizards mix potions near a quiet river bank tonight "
 ROWS = [  # invented texts: copies, near copies, nulls, empties, one very long text
@@ -55,6 +56,23 @@ def test_ngram_join_matches_brute_force(docs):
     assert ngram_join.drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_words_of_scripts_without_spaces():
+    texts = ["d\u00e9j\u00e0\u3000vu\uff0c\u201cx1\u201d", "\u4eca\u5929abc\u3002\u5929", "\u0e17\u0e35\u0e48\u0e19\u0e35\u0e48", "", "a\U0001f600b"]
+    raw = [t.encode() for t in texts]
+    start, end, doc = word_spans(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0] + [len(r) for r in raw]))
+    got = [(int(d), b"".join(raw)[a:b].decode()) for a, b, d in zip(start, end, doc)]
+    assert got == [(0, "d\u00e9j\u00e0"), (0, "vu"), (0, "x1"), (1, "\u4eca"), (1, "\u5929"), (1, "abc"), (1, "\u5929"),
+                   (2, "\u0e17\u0e35\u0e48"), (2, "\u0e19\u0e35\u0e48"), (4, "a"), (4, "\U0001f600"), (4, "b")]
+
+
+def test_near_copies_without_spaces(spark):
+    # Invented strings of Han characters; the second differs from the first by one character.
+    text = "".join(chr(0x4E00 + 37 * i) for i in range(90))
+    rows = [(1, text), (2, text[:40] + "\u3402" + text[41:]), (3, text[::-1])]
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {1: 1, 2: 1, 3: 3}
+
+
 def test_repeated_passages_match_brute_force(docs):
     first: dict[bytes, int] = {}
     texts = [(-1 if i is None else i, (t or "").encode()) for i, t, *_ in ROWS]
