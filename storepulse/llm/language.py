@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from storepulse.llm.common import among_first, id_fold, read_documents, text_blocks
 
 UNDETERMINED = "und"
-# Bounds of the training sample: languages (the most frequent), documents of each, characters of each.
-SAMPLE_LANGUAGES = 64
+# Bounds of the training sample: documents of each language, characters of each.
 SAMPLE_DOCS = 400
 SAMPLE_CHARS = 600
 SEGMENT = 128  # positions that share one recurrent state
 LANES = 4096  # segments run side by side
+BLOCK_SCORES = 1 << 23  # position probabilities held at once
 
 
 @dataclass
@@ -77,8 +77,11 @@ class ByteTagger:
             s, n = start[i:i + LANES], length[i:i + LANES]
             real = steps < n
             x = np.where(real, buf[np.minimum(s + steps, len(buf) - 1)], 0)
-            p = (self.position_probabilities(self.states(x)) * real[..., None]).sum(0)
-            np.add.at(total, doc[i:i + LANES], p)
+            states = self.states(x)
+            block = max(1, BLOCK_SCORES // (len(s) * len(self.languages)))
+            for t in range(0, SEGMENT, block):
+                p = (self.position_probabilities(states[t:t + block]) * real[t:t + block, :, None]).sum(0)
+                np.add.at(total, doc[i:i + LANES], p)
         return total / np.maximum(sizes, 1)[:, None]
 
 
@@ -142,16 +145,15 @@ def gradients(model: ByteTagger, x: np.ndarray, y: np.ndarray) -> list[np.ndarra
 def train_on(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> ByteTagger | None:
     """Fit on a bounded excerpt sample of labelled rows; None where no row has text and language.
 
-    The sample holds SAMPLE_DOCS documents, chosen by a hash, of each of the
-    SAMPLE_LANGUAGES most frequent languages, SAMPLE_CHARS characters of each
-    from a hashed position.
+    The sample holds SAMPLE_DOCS documents, chosen by a hash, of every language,
+    SAMPLE_CHARS characters of each from a hashed position.
     """
     rows = docs.select(F.col(lang_col).alias("lang"), F.xxhash64(id_col, text_col).alias("pick"),
                        F.col(text_col).alias("text")).filter("lang is not null and text rlike '\\\\p{L}'")
     room = F.greatest(F.char_length("text") - SAMPLE_CHARS, F.lit(1))
     rows = rows.select("lang", "pick", F.substring("text", F.pmod("pick", room).cast("int") + 1,
                                                    F.lit(SAMPLE_CHARS)).alias("text"))
-    languages = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(SAMPLE_LANGUAGES)
+    languages = rows.groupBy("lang").count()
     nth = F.row_number().over(Window.partitionBy("lang").orderBy("pick", "text"))
     sample = (rows.join(F.broadcast(languages), "lang")
               .filter(among_first(F.col("pick"), SAMPLE_DOCS, F.col("count"))).withColumn("nth", nth)

@@ -138,6 +138,13 @@ def test_languages_of_held_out_documents(spark, sf_mid):
     assert (rows.lang == rows.lang_pred).mean() > 0.95
 
 
+def test_every_labelled_language_is_learned(spark):
+    # Invented languages of one repeated word each.
+    rows = [(i, f"{chr(97 + i % 26)}{chr(97 + i // 26)} " * 20, f"l{i}") for i in range(100)]
+    model = language.train_on(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == sorted(r[2] for r in rows)
+
+
 def test_language_of_odd_rows(docs):
     model = language.train_on(docs)
     got = {r.doc_id: r.lang_pred for r in language.predict(docs, model).collect()}
