@@ -1,8 +1,8 @@
 """How far the sources of each language differ in their words.
 
-CountVectorizer keeps each language's frequent terms and turns documents into
-exact sparse count vectors.  Their sums by source give every term a smoothed
-share of the source's words, and shares are compared by a symmetric divergence.
+CountVectorizer finds the frequent terms and turns documents into exact sparse
+count vectors.  Their sums by language and source give every term a smoothed share
+of the source's words, and shares are compared by a symmetric divergence.
 All arithmetic is on whole numbers.
 """
 
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from storepulse.llm.common import read_documents, saved
 from storepulse.llm.exact_dedup import ascii_lower
 
-# Runs of ASCII letters and of all characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# What stands between terms: all ASCII characters but letters.
+SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 MIN_DOCUMENTS = 10
 TOP_TERMS = 10
 ALL_TERMS = 2**31 - 1
@@ -38,26 +38,25 @@ def divergence(p: Column, q: Column) -> Column:
 def term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """(lang, source, term, count) of the terms that ``min_documents`` documents of their language have.
 
-    Terms are tagged with their language, so that one CountVectorizer builds
-    every language's own vocabulary.  Ten documents of an empty term, which no
-    text has, keep the vocabulary from being empty.
+    One CountVectorizer serves all languages: a term frequent in one of them is
+    frequent in all documents, and the vectors then tell in how many documents of
+    each language it stands.  The empty term around separators is no term; a few
+    documents of it alone keep the vocabulary from being empty.
     """
     spark = docs.sparkSession
-    tagged = docs.select("lang", "source", F.transform(
-        F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(TERM), F.lit(0)),
-        lambda term: F.concat("lang", F.lit(" "), term)).alias("terms"))
+    cut = docs.select("lang", "source", F.split(ascii_lower(F.col("text")), SEPARATORS).alias("terms"))
     blank = spark.range(min_documents).select(F.array(F.lit("")).alias("terms"))
     model = CountVectorizer(inputCol="terms", outputCol="counts", minDF=float(min_documents),
-                            vocabSize=ALL_TERMS).fit(tagged.select("terms").unionByName(blank))
-    vocabulary = spark.createDataFrame(list(enumerate(model.vocabulary)), "index int, tagged string")
-    # Terms hold no space, so the last one ends the language.
-    vocabulary = vocabulary.select("index", F.substring_index("tagged", " ", -1).alias("term"))
+                            vocabSize=ALL_TERMS).fit(cut.select("terms").unionByName(blank))
+    vocabulary = spark.createDataFrame(list(enumerate(model.vocabulary)), "index int, term string").filter("term != ''")
     vector = F.unwrap_udt("counts")
     entries = F.explode(F.arrays_zip(vector["indices"].alias("index"), vector["values"].alias("count")))
-    sums = (model.transform(tagged).select("lang", "source", entries.alias("entry"))
-            .groupBy("lang", "source", F.col("entry.index").alias("index"))
-            .agg(F.sum("entry.count").cast("long").alias("count")))
-    return sums.join(vocabulary, "index").select("lang", "source", "term", "count")
+    sums = saved(model.transform(cut).select("lang", "source", entries.alias("entry"))
+                 .groupBy("lang", "source", F.col("entry.index").alias("index"))
+                 .agg(F.sum("entry.count").cast("long").alias("count"), F.count("*").alias("documents")))
+    kept = sums.groupBy("lang", "index").agg(F.sum("documents").alias("documents")).filter(F.col("documents") >= min_documents)
+    return (sums.drop("documents").join(kept.select("lang", "index"), ["lang", "index"]).join(vocabulary, "index")
+            .select("lang", "source", "term", "count"))
 
 
 def audit(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms: int = TOP_TERMS) -> DataFrame:

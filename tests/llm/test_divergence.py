@@ -12,7 +12,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, term string"
 
 
 def brute_force(rows, min_documents):
-    rows = [(lang or "", source or "", re.findall(divergence.TERM, re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")))
+    rows = [(lang or "", source or "", re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")))
             for _, text, lang, source in rows]
     out = []
     for lang in {r[0] for r in rows}:
