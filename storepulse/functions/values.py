@@ -9,6 +9,7 @@ from storepulse.functions.text import casefold
 
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(38,2)"
+EXACT = "decimal(38,8)"
 
 # The three activity types of the store's log, in their canonical spelling.
 ACTIVITY_TYPES = ("Browse", "AddToCart", "Purchase")
@@ -28,6 +29,11 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp_ntz"))
 
 
+def is_number(text: Column) -> Column:
+    """True for a finite decimal number of any size, false for any other text and NULL."""
+    return F.coalesce(text.rlike(_NUMBER_TEXT), F.lit(False))
+
+
 def parse_money(text: Column) -> Column:
     """A finite decimal number, rounded half up to two places.
 
@@ -36,6 +42,14 @@ def parse_money(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER_TEXT), text.try_cast(MONEY))
 
 
+def parse_exact(text: Column) -> Column:
+    """A finite decimal number with up to eight places, for sums that are rounded only at their end.
+
+    NULL for any other text, and for numbers of more than 30 digits before the point.
+    """
+    return F.when(text.rlike(_NUMBER_TEXT), text.try_cast(EXACT))
+
+
 def parse_int(text: Column) -> Column:
     """A whole number that fits an int, else NULL."""
     fits = text.rlike(_INT_TEXT) & text.cast("long").between(-(2**31), 2**31 - 1)

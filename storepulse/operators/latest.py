@@ -21,11 +21,12 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | s
 
 
 def earliest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """For each key, the whole row that is least under ``order``."""
-    cols = [c for c in df.columns if c not in key]
-    ordering = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
-    picked = F.min_by(F.struct(*cols), ordering).alias("_row")
-    return df.groupBy(*key).agg(picked).select(*key, *[F.col("_row." + c).alias(c) for c in cols])
+    """For each key, the whole row that is least under ``order``.
+
+    Each task keeps one row per key before the shuffle.
+    """
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def change_points(df: DataFrame, key: Sequence[str], order: str, compared: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.text import field, split_plain, strip_cr
-from storepulse.functions.values import money_total, parse_money, parse_time, ratio_or_zero
+from storepulse.functions.values import is_number, money_total, parse_exact, parse_time, ratio_or_zero
 from storepulse.operators.latest import latest_per_key
 from storepulse.operators.ranking import one_per_value, top_k, top_n_per_group
 from storepulse.plans.timeofday import peak_hours
@@ -23,7 +23,7 @@ from storepulse.session import ensure_checkpoint_dir, run_folder
 from storepulse.sinks.reports import (
     ranked_order, read_keyed_json, tab_line, write_keyed_json, write_merged_csv, write_text_report)
 from storepulse.sources.landing import (
-    ACTIVITY_HEADER, TRANSACTIONS_HEADER, is_header, of_kind, parse_activity, parse_catalog,
+    ACTIVITY_HEADER, TRANSACTIONS_HEADER, has_width, is_header, of_kind, parse_activity, parse_catalog,
     parse_transactions, quoted_fields)
 from storepulse.sources.tables import Store
 
@@ -147,8 +147,9 @@ def landed_sales_by_product(landing: DataFrame) -> DataFrame:
     fs = F.col("fields")
     lines = (txn.where(~is_header(fs, TRANSACTIONS_HEADER) & (F.size(fs) >= 6))
              .select(field(fs, 4).alias("product_id"), field(fs, 3).alias("category"),
-                     parse_money(field(fs, 6)).alias("revenue"), parse_time(field(fs, 7)).alias("ts")))
-    return (lines.groupBy("product_id", "category", F.col("revenue").isNotNull().alias("readable"))
+                     is_number(field(fs, 6)).alias("readable"), parse_exact(field(fs, 6)).alias("revenue"),
+                     parse_time(field(fs, 7)).alias("ts")))
+    return (lines.groupBy("product_id", "category", "readable")
             .agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("revenue"), F.max("ts").alias("latest")))
 
 
@@ -215,13 +216,13 @@ def category_conversion_job(landing: DataFrame, out: str | None = None) -> DataF
 def landed_hourly_purchases(landing: DataFrame) -> DataFrame:
     """Transaction lines per category text and hour of day.
 
-    A line counts when it has exactly 7 fields, a non-empty category and a real
-    yyyy-MM-dd HH:mm:ss time in field 7.
+    A line counts when it has exactly 7 fields, trailing empty ones apart, a
+    non-empty category and a real yyyy-MM-dd HH:mm:ss time in field 7.
     """
-    lines = quoted_fields(landing, "transactions", drop_trailing=False)
+    lines = quoted_fields(landing, "transactions")
     fs = F.col("fields")
     ts = parse_time(field(fs, 7))
-    timed = (lines.where(~is_header(fs, TRANSACTIONS_HEADER) & (F.size(fs) == 7))
+    timed = (lines.where(~is_header(fs, TRANSACTIONS_HEADER) & has_width(fs, 7, 7))
              .select(field(fs, 3).alias("category"), ts.alias("ts"))
              .where((F.col("category") != "") & F.col("ts").isNotNull()))
     return (timed.groupBy("category", F.hour("ts").alias("hour_of_day"))
@@ -264,9 +265,9 @@ def landed_revenue_by_product(landing: DataFrame) -> DataFrame:
     lines = quoted_fields(landing, "transactions", drop_trailing=False)
     fs = F.col("fields")
     rows = (lines.where(~is_header(fs, TRANSACTIONS_HEADER))
-            .select(field(fs, 4).alias("product_id"), parse_money(field(fs, 6)).alias("revenue"),
-                    (F.size(fs) >= 6).alias("wide")))
-    ok = F.col("wide") & F.col("revenue").isNotNull()
+            .select(field(fs, 4).alias("product_id"), parse_exact(field(fs, 6)).alias("revenue"),
+                    (has_width(fs, 6) & is_number(field(fs, 6))).alias("readable")))
+    ok = F.col("readable")
     return (rows.groupBy(F.when(ok, F.col("product_id")).alias("product_id"), ok.alias("ok"))
             .agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("revenue")))
 

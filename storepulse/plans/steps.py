@@ -22,7 +22,7 @@ from storepulse.session import run_folder
 from storepulse.sinks.reports import (
     keyed_json_line, read_keyed_json, tab_line, write_keyed_json, write_merged_csv, write_text_report)
 from storepulse.sources.landing import (
-    ACTIVITY_FIELDS, ACTIVITY_HEADER, TRANSACTIONS_HEADER, is_header, parse_activity, parse_transactions,
+    ACTIVITY_FIELDS, ACTIVITY_HEADER, TRANSACTIONS_HEADER, has_width, is_header, parse_activity, parse_transactions,
     quoted_fields)
 from storepulse.sources.tables import Store
 
@@ -106,10 +106,10 @@ def run_filter_header_rows(spark: SparkSession, root: str) -> DataFrame:
     return acts.unionByName(txns).select("file_name", "line_no", "line")
 
 
-def run_filter_field_count(spark: SparkSession, root: str) -> DataFrame:
-    """Transaction lines of exactly seven fields (the time-of-day job's width rule)."""
-    lines = quoted_fields(Store(spark, root).landing, "transactions", drop_trailing=False)
-    return (lines.where(~is_header(F.col("fields"), TRANSACTIONS_HEADER) & (F.size("fields") == 7))
+def run_filter_field_count(spark: SparkSession, root: str, least: int = 7, most: int | None = 7) -> DataFrame:
+    """Transaction lines of ``least`` to ``most`` fields, by default the time-of-day job's width."""
+    lines = quoted_fields(Store(spark, root).landing, "transactions")
+    return (lines.where(~is_header(F.col("fields"), TRANSACTIONS_HEADER) & has_width(F.col("fields"), least, most))
             .select("file_name", "line_no", "fields"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.text import field, nonempty, split_plain, split_quoted, strip_cr
-from storepulse.functions.values import parse_int, parse_money, parse_time
+from storepulse.functions.values import is_number, parse_exact, parse_int, parse_money, parse_time
 
 ACTIVITY_HEADER = "LogID"
 TRANSACTIONS_HEADER = "TransactionID"
@@ -79,6 +79,12 @@ def is_header(fields: Column, token: str) -> Column:
     return F.coalesce(field(fields, 1) == token, F.lit(False))
 
 
+def has_width(fields: Column, least: int, most: int | None = None) -> Column:
+    """True when a line has at least ``least`` and, if given, at most ``most`` fields."""
+    wide = F.size(fields) >= least
+    return wide if most is None else wide & (F.size(fields) <= most)
+
+
 def quoted_fields(landing: DataFrame, kind: str, drop_trailing: bool = True) -> DataFrame:
     """Lines of ``kind`` with ``fields``: quote-aware, trimmed, CR removed.
 
@@ -116,7 +122,9 @@ def parse_transactions(landing: DataFrame, dialect: str = "quoted") -> DataFrame
     """Typed sale rows, one per non-header line, each with its first issue.
 
     issue is 'field_count' unless exactly 7 fields, else 'bad_revenue' when
-    field 6 is not a finite number, else 'bad_timestamp'.  With
+    field 6 is not a finite number, else 'bad_timestamp'.  A number that a money
+    column cannot hold, by its size or its places, is no issue but leaves revenue
+    NULL.  With
     ``dialect='plain'`` lines are split on every comma, quotes not special,
     the plain reading used by the conversion and time-of-day reports.
     """
@@ -126,9 +134,10 @@ def parse_transactions(landing: DataFrame, dialect: str = "quoted") -> DataFrame
     lines = lines.where(~is_header(F.col("fields"), TRANSACTIONS_HEADER))
     fs = F.col("fields")
     revenue = parse_money(field(fs, 6))
+    revenue = F.when(revenue == parse_exact(field(fs, 6)), revenue)
     ts = parse_time(field(fs, 7))
     issue = (F.when(F.size(fs) != 7, F.lit("field_count"))
-             .when(revenue.isNull(), F.lit("bad_revenue"))
+             .when(~is_number(field(fs, 6)), F.lit("bad_revenue"))
              .when(ts.isNull(), F.lit("bad_timestamp")))
     return lines.select(
         "file_name", "line_no",

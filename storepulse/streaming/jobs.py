@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -303,7 +304,8 @@ def incremental_activity_ingest(spark: SparkSession, landing_root: str, table: s
 
     One partition per micro-batch in both tables; a batch interrupted by a
     stop runs again under the same id and overwrites its partial output, so
-    every line lands exactly once.
+    every line lands exactly once.  Before the first file has landed there is
+    nothing to do.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_activity(batch).persist()
@@ -311,7 +313,12 @@ def incremental_activity_ingest(spark: SparkSession, landing_root: str, table: s
         overwrite_batch(parsed.where(F.col("issue").isNotNull()).select(*INGEST_COLUMNS, "issue", "line"),
                         quarantine, batch_id)
         parsed.unpersist()
-    stream = landed_activity_files(spark, landing_root, files_per_batch)
+    try:
+        stream = landed_activity_files(spark, landing_root, files_per_batch)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return
+        raise
     run_until_caught_up(stream.writeStream.foreachBatch(write), checkpoint)
 
 

@@ -55,6 +55,20 @@ def parse_money(text):
     return value if abs(value) < 10**16 else None
 
 
+def exact(text):
+    """The number itself, None for any other text."""
+    if not text or not set(text) <= NUMBER_CHARACTERS:
+        return None
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        return None
+
+
+def cents(total):
+    return total.quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+
 def get(fields, i):
     return fields[i - 1] if len(fields) >= i else None
 
@@ -85,11 +99,14 @@ def transactions_ingest(lines):
         fs = quoted(r["line"])
         if fs and fs[0] == "TransactionID":
             continue
+        number = exact(get(fs, 6))
         rev = parse_money(get(fs, 6))
+        if rev != number:
+            rev = None
         ts = parse_time(get(fs, 7))
         q = get(fs, 5)
         qty = int(q) if q is not None and re.fullmatch(r"[+-]?\d{1,10}", q) and -2**31 <= int(q) < 2**31 else None
-        issue = ("field_count" if len(fs) != 7 else "bad_revenue" if rev is None
+        issue = ("field_count" if len(fs) != 7 else "bad_revenue" if number is None
                  else "bad_timestamp" if ts is None else None)
         out.append((r["file_name"], r["line_no"], *[nonempty(get(fs, i)) for i in range(1, 5)],
                     qty, rev, ts, issue))
@@ -164,7 +181,7 @@ def product_conversion_job(lines):
         fs = quoted(r["line"])
         if not fs or fs[0] == "TransactionID" or len(fs) < 6 or fs[3] == "":
             continue
-        money = parse_money(fs[5])
+        money = exact(fs[5])
         if money is None:
             continue
         p = fs[3]
@@ -178,7 +195,7 @@ def product_conversion_job(lines):
     out = []
     for p in set(inter) | set(sales):
         i, s = inter.get(p, 0), sales.get(p, 0)
-        out.append((p, cat[p][2] if p in cat else None, i, s, s / i if i else 0.0, rev.get(p, Decimal(0))))
+        out.append((p, cat[p][2] if p in cat else None, i, s, s / i if i else 0.0, cents(rev.get(p, Decimal(0)))))
     return out
 
 
@@ -193,8 +210,8 @@ def category_conversion_job(lines):
 def hourly_job(lines):
     c = Counter()
     for r in of_kind(lines, "transactions"):
-        fs = quoted(r["line"], drop_trailing=False)
-        if fs[0] == "TransactionID" or len(fs) != 7 or fs[2] == "":
+        fs = quoted(r["line"])
+        if not fs or fs[0] == "TransactionID" or len(fs) != 7 or fs[2] == "":
             continue
         ts = parse_time(fs[6])
         if ts is not None:
@@ -219,7 +236,7 @@ def top_products_job(lines, n=3):
         fs = quoted(r["line"], drop_trailing=False)
         if fs[0] == "TransactionID" or len(fs) < 6:
             continue
-        money = parse_money(fs[5])
+        money = exact(fs[5])
         if money is not None:
             tot[fs[3]] += money
     by_cat = defaultdict(list)
@@ -230,7 +247,7 @@ def top_products_job(lines, n=3):
     for cat, items in by_cat.items():
         items.sort(key=lambda tp: (-tp[0], tp[1]))
         for rank, (t, p) in enumerate(items[:n], 1):
-            out.append((cat, p, cur[p][0], t, cur[p][2], rank))
+            out.append((cat, p, cur[p][0], cents(t), cur[p][2], rank))
     return out
 
 
@@ -238,7 +255,7 @@ def unreadable_revenue_lines(lines):
     n = 0
     for r in of_kind(lines, "transactions"):
         fs = quoted(r["line"])
-        if fs and fs[0] != "TransactionID" and len(fs) >= 6 and parse_money(fs[5]) is None:
+        if fs and fs[0] != "TransactionID" and len(fs) >= 6 and exact(fs[5]) is None:
             n += 1
     return n
 
@@ -249,6 +266,6 @@ def unparsable_transaction_lines(lines):
         fs = quoted(r["line"], drop_trailing=False)
         if fs[0] == "TransactionID":
             continue
-        if len(fs) < 6 or parse_money(fs[5]) is None:
+        if len(fs) < 6 or exact(fs[5]) is None:
             n += 1
     return n
