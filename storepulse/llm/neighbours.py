@@ -3,12 +3,14 @@
 The neighbour graph of a bounded sample is cut into balanced partitions, and a
 small classifier learns to tell a vector's partition, weighing where its
 neighbours lie.  It deals every vector to one partition and routes each query to
-the most probable ones, where all vectors are compared exactly.
+the most probable ones.  Partitions still too large are cut again in the same way,
+each with a classifier of its own, so their number grows with the table.  In the
+last partitions all vectors are compared exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,16 +18,19 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storepulse.llm.common import among_first, first_rows, saved
+from storepulse.llm.common import among_first, broadcast_if_small, saved
 from storepulse.sources.tables import read_table
 
 NEAREST = 20
-# Vectors that the graph and the classifier are fitted on, and links of each.
+# Vectors of a partition that its graph and classifier are fitted on, and links of each.
 SAMPLE_VECTORS = 8192
 GRAPH_LINKS = 12
-# Wanted vectors in a partition; larger ones are searched in blocks of BLOCK_VECTORS.
+# Wanted vectors in a partition; one of half as many again is cut further.
 PARTITION_VECTORS = 2500
+# Vectors handled in one task.
 BLOCK_VECTORS = 8192
+# A partition that passes on a greater share of its vectors to one part can't be told apart and stays whole.
+LARGEST_SHARE = 0.75
 # A query is routed until its partitions hold its neighbours with this probability.
 COVERAGE = 0.98
 
@@ -113,93 +118,134 @@ def fit_router(sample: np.ndarray, depth: int, width: int = 128, epochs: int = 2
 
 
 def nearest_in_block(queries: pd.DataFrame, block: pd.DataFrame, nearest: int) -> pd.DataFrame:
-    """The ``nearest`` rows of the block for each query, by exact inner product, ties to the smaller id."""
-    block = block.sort_values("vec_id", ignore_index=True)
-    x, ids = np.stack(block.vector.to_numpy()), block.vec_id.to_numpy()
+    """The ``nearest`` other rows of the block for each query, by exact inner product, ties to the smaller id."""
+    if not len(queries) or not len(block):
+        return pd.DataFrame({"query": [], "query_id": [], "vec_id": [], "score": []})
+    block = block.sort_values(["vec_id", "row"], ignore_index=True)
+    x, ids, rows = np.stack(block.vector.to_numpy()), block.vec_id.to_numpy(), block.row.to_numpy()
     found = []
     for i in range(0, len(queries), 256):
         part = queries.iloc[i:i + 256]
         q = np.stack(part.vector.to_numpy())
         rough = q @ x.T
-        rough[part.query_id.to_numpy()[:, None] == ids] = -np.inf
+        rough[part["query"].to_numpy()[:, None] == rows] = -np.inf
         take = min(nearest, len(ids))
         least = -np.partition(-rough, take - 1, axis=1)[:, take - 1]
-        for own, query, near, low in zip(part.query_id, q, rough, least):
+        for own, own_id, query, near, low in zip(part["query"], part.query_id, q, rough, least):
             # Sums in one fixed order, so that equal vectors score equally wherever they stand.
             near_by = np.flatnonzero((near >= low - 1e-9 * max(1, abs(low))) & (near > -np.inf))
             score = (x[near_by] * query).sum(1)
             best = np.argsort(-score, kind="stable")[:nearest]
-            found.append(pd.DataFrame({"query_id": own, "vec_id": ids[near_by[best]], "score": score[best]}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            found.append(pd.DataFrame({"query": own, "query_id": own_id, "vec_id": ids[near_by[best]], "score": score[best]}))
+    return pd.concat(found)
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """vec_id and vector (doubles) of the rows that take part.
+    """row, vec_id and vector (doubles) of the rows that take part.
 
-    Left out: null ids and vectors, null or non-finite components, zero
-    vectors, and vectors whose length is not the most common one.  Of rows
-    repeating an id the smallest vector counts.
+    Left out: null ids and vectors, null or non-finite components, and zero
+    vectors.  Rows that repeat an id are rows of their own, told apart by ``row``.
     """
     finite = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     rows = (vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
             .filter("vec_id is not null and vector is not null").filter(finite)
             .filter(F.exists("vector", lambda v: v != 0)))
-    rows = saved(rows.groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    size = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.filter(F.size("vector") == (size.n if size else 0))
+    return saved(rows.select(F.monotonically_increasing_id().alias("row"), "vec_id", "vector"))
+
+
+def _fitted(held: DataFrame, large: DataFrame) -> DataFrame:
+    """part, weights: a classifier for each of the ``large`` partitions (part, n)."""
+    pick = F.xxhash64("row")
+    place = F.row_number().over(Window.partitionBy("part").orderBy(pick, "row"))
+    sample = (held.join(large, "part").filter(among_first(pick, SAMPLE_VECTORS, F.col("n")))
+              .withColumn("place", place).filter(F.col("place") <= SAMPLE_VECTORS))
+
+    def fit(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("place")
+        depth = min(max(1, round(np.log2(frame.n.iloc[0] / PARTITION_VECTORS))), int(np.log2(max(2, len(frame) / 32))))
+        router = fit_router(np.stack(frame.vector.to_numpy()), depth)
+        return pd.DataFrame({"part": [frame.part.iloc[0]], "weights": [pickle.dumps(router.weights)]})
+
+    return sample.select("part", "n", "place", "vector").groupBy("part").applyInPandas(fit, "part string, weights binary")
+
+
+def _probabilities(frame: pd.DataFrame, router: pd.DataFrame) -> np.ndarray:
+    return Router(pickle.loads(router.weights.iloc[0])).probabilities(unit(np.stack(frame.vector.to_numpy())))
+
+
+def _deal(frame: pd.DataFrame, router: pd.DataFrame) -> pd.DataFrame:
+    """Each vector in the most probable part of its partition."""
+    if len(frame):
+        frame = frame.assign(child=_probabilities(frame, router).argmax(1))
+    else:
+        frame = frame.assign(child=[])
+    return frame[["row", "vec_id", "vector", "part", "child"]]
 
 
 def search(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST, coverage: float = COVERAGE) -> DataFrame:
     """query_id, rank, vec_id, score: the nearest other rows of ``vectors`` for each row of ``queries``.
 
-    Both hold vec_id and vector as ``usable`` returns them.  Fewer rows come
-    back only where there are fewer candidates.
+    Both hold row, vec_id and vector as ``usable`` returns them, and the queries are
+    among the vectors.  Vectors of different lengths never meet.  Fewer rows come
+    back only where there are fewer candidates.  Of equal vectors only those with the
+    smallest ids can be among the nearest, so the others are left out.
     """
-    schema = "query_id long, vec_id long, score double"
-    total = vectors.count()
-    if not total:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    pick = F.xxhash64("vec_id")
-    sample = first_rows(vectors.filter(among_first(pick, SAMPLE_VECTORS, total)),
-                        SAMPLE_VECTORS, pick, "vec_id").toPandas()
-    depth = min(max(0, round(np.log2(total / PARTITION_VECTORS))), int(np.log2(max(1, len(sample) / 32))))
-    router = fit_router(np.stack(sample.vector.to_numpy()), depth)
-
-    def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            if len(frame):
-                p = router.probabilities(unit(np.stack(frame.vector.to_numpy())))
-                yield frame.assign(part=p.argmax(1))
-
-    dealt = saved(vectors.mapInPandas(deal, "vec_id long, vector array<double>, part int"))
-    sizes = np.zeros(2 ** depth, np.int64)
-    for row in dealt.groupBy("part").count().collect():
-        sizes[row.part] = row["count"]
-    blocks = np.maximum(1, -(-sizes // BLOCK_VECTORS))
-
-    def route(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            if not len(frame):
-                continue
-            p = router.probabilities(unit(np.stack(frame.vector.to_numpy())))
-            order = np.argsort(-p, axis=1)
-            before = np.cumsum(np.take_along_axis(p, order, 1), 1) - np.take_along_axis(p, order, 1)
-            held = np.cumsum(sizes[order], 1) - sizes[order]
-            query, place = np.nonzero((before < coverage) | (held <= nearest))
-            part = order[query, place]
-            many = blocks[part]
-            query, part = np.repeat(query, many), np.repeat(part, many)
-            block = np.arange(len(part)) - np.repeat(np.cumsum(many) - many, many)
-            yield pd.DataFrame({"query_id": frame.vec_id.to_numpy()[query], "vector": frame.vector.to_numpy()[query],
-                                "part": part, "block": block})
-
-    routed = queries.mapInPandas(route, "query_id long, vector array<double>, part int, block int")
-    of_part = F.array(*[F.lit(int(b)) for b in blocks])
-    held = dealt.withColumn("block", F.pmod(F.xxhash64("vec_id"), of_part[F.col("part")]).cast("int"))
-    found = routed.groupBy("part", "block").cogroup(held.groupBy("part", "block")).applyInPandas(
-        lambda q, b: nearest_in_block(q, b, nearest) if len(q) and len(b) else pd.DataFrame(
-            {"query_id": [], "vec_id": [], "score": []}), schema)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    length = F.size("vector").cast("string").alias("part")
+    place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id", "row"))
+    held = saved(vectors.withColumn("place", place).filter(F.col("place") <= nearest + 1)
+                 .select("row", "vec_id", "vector", length))
+    routed = queries.select(F.col("row").alias("query"), F.col("vec_id").alias("query_id"),
+                            F.col("vector").alias("vector"), length)
+    sizes = saved(held.groupBy("part").agg(F.count("*").alias("n")).withColumn("divisible", F.lit(True)))
+    block = F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("n") / BLOCK_VECTORS) - 1))
+
+    def in_block(row: str):
+        return F.pmod(F.xxhash64(row), F.ceil(F.col("n") / BLOCK_VECTORS)).alias("block")
+
+    def route(frame: pd.DataFrame, router: pd.DataFrame) -> pd.DataFrame:
+        """The most probable parts, until they hold the neighbours likely enough and enough vectors."""
+        if not len(frame):
+            return pd.DataFrame({"query": [], "query_id": [], "vector": [], "part": []})
+        p = _probabilities(frame, router)
+        count = np.zeros(p.shape[1], np.int64)
+        for part in router.parts.iloc[0]:
+            count[part["child"]] = part["n"]
+        order = np.argsort(-p, axis=1)
+        own = np.take_along_axis(p, order, 1)
+        query, at = np.nonzero(((np.cumsum(own, 1) - own < coverage) | (np.cumsum(count[order], 1) - count[order] <= nearest))
+                               & (count[order] > 0))
+        out = frame.iloc[query]
+        return pd.DataFrame({"query": out["query"].to_numpy(), "query_id": out.query_id.to_numpy(),
+                             "vector": out.vector.to_numpy(),
+                             "part": [f"{a}/{b}" for a, b in zip(out.part, order[query, at])]})
+
+    while number := (large := sizes.filter(F.col("divisible") & (F.col("n") > 1.5 * PARTITION_VECTORS)).select("part", "n")).count():
+        large = broadcast_if_small(large, number)
+        routers = saved(_fitted(held, large))
+        blocks = routers.join(large, "part").select("part", "weights", block.alias("block"))
+        dealt = saved(held.join(large, "part").select("row", "vec_id", "vector", "part", in_block("row"))
+                      .groupBy("part", "block").cogroup(blocks.groupBy("part", "block"))
+                      .applyInPandas(_deal, "row long, vec_id long, vector array<double>, part string, child int"))
+        parts = saved(dealt.groupBy("part", "child").agg(F.count("*").alias("n")))
+        known = routers.join(parts.groupBy("part").agg(F.collect_list(F.struct("child", "n")).alias("parts")), "part")
+        known = known.join(large, "part").select("part", "weights", "parts", block.alias("block"))
+        sent = (routed.join(large, "part").select("query", "query_id", "vector", "part", in_block("query"))
+                .groupBy("part", "block").cogroup(known.groupBy("part", "block"))
+                .applyInPandas(route, "query long, query_id long, vector array<double>, part string"))
+        child = F.concat_ws("/", "part", "child").alias("part")
+        routed = saved(routed.join(large, "part", "left_anti").unionByName(sent))
+        held = saved(held.join(large, "part", "left_anti").unionByName(dealt.select("row", "vec_id", "vector", child)))
+        whole = large.withColumnRenamed("n", "total")
+        sizes = saved(sizes.join(large, "part", "left_anti").unionByName(parts.join(whole, "part").select(
+            child, "n", (F.col("n") <= LARGEST_SHARE * F.col("total")).alias("divisible"))))
+
+    # Both sides of a partition that stayed large are met block by block.
+    sizes = broadcast_if_small(sizes.select("part", "n"), sizes.count())
+    asked = routed.join(sizes, "part").select("query", "query_id", "vector", "part", in_block("query").alias("own"), block.alias("other"))
+    offered = held.join(sizes, "part").select("row", "vec_id", "vector", "part", in_block("row").alias("other"), block.alias("own"))
+    found = asked.groupBy("part", "own", "other").cogroup(offered.groupBy("part", "own", "other")).applyInPandas(
+        lambda q, b: nearest_in_block(q, b, nearest), "query long, query_id long, vec_id long, score double")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= nearest).select("query_id", "rank", "vec_id", "score")
 
 

@@ -177,7 +177,22 @@ def test_neighbours_of_few_and_equal_vectors(spark):
     assert neighbours.search(none, none).count() == neighbours.search(vectors, none).count() == 0
 
 
-def test_neighbours_recall(spark):
+def test_neighbours_of_two_widths_and_repeated_ids(spark):
+    rows = [(i, [float(i % 7), 1.0]) for i in range(60)] + [(100 + i, [1.0, float(i), 2.0]) for i in range(5)]
+    rows += [(100, [9.0, 9.0, 9.0])]
+    vectors = neighbours.usable(spark.createDataFrame(rows, "vec_id long, vector array<double>"), "vec_id", "vector")
+    found = neighbours.search(vectors, vectors, nearest=6).toPandas()
+    got = sorted(found[found.query_id >= 100].itertuples(index=False, name=None))
+    want = []
+    for a, (i, v) in enumerate(rows[60:]):
+        near = sorted((-sum(x * y for x, y in zip(v, w)), j) for b, (j, w) in enumerate(rows[60:]) if a != b)
+        want += [(i, rank, j, -score) for rank, (score, j) in enumerate(near, 1)]
+    assert got == sorted(want) and (found[found.query_id < 100].groupby("query_id").size() == 6).all()
+
+
+def test_neighbours_recall_over_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SAMPLE_VECTORS", 512)  # at most 16 parts of a partition, so that some are cut twice
+    monkeypatch.setattr(neighbours, "PARTITION_VECTORS", 250)
     rng = np.random.default_rng(1)
     x = rng.normal(size=(12, 16))[rng.integers(0, 12, 9000)] + 0.3 * rng.normal(size=(9000, 16))
     odd = [(9001, None), (9002, [0.0] * 16), (9003, [float("nan")] * 16), (9004, [1.0]), (None, [1.0] * 16)]
