@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -161,13 +160,12 @@ def train_on(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", la
     return fit_tagger([r.text.encode() for r in sample], [r.lang for r in sample]) if sample else None
 
 
-def best_language(model: ByteTagger | None, batch: pa.RecordBatch, buf: np.ndarray,
+def best_language(model: ByteTagger | None, letters: np.ndarray, buf: np.ndarray,
                   offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Language and score of each row; ``und`` and 0 where column ``has_letter`` is not true."""
+    """Language and score of each text; ``und`` and 0 where ``letters`` is false."""
     names = np.array([*(model.languages if model else []), UNDETERMINED], object)
     p = model.document_probabilities(buf, offsets) if model else np.zeros((len(offsets) - 1, 0))
     p = np.column_stack([p, np.full(len(p), 1e-9)])
-    letters = np.array(batch.column("has_letter").to_pylist(), bool)
     best = np.where(letters, p.argmax(1), len(names) - 1)
     return names[best], np.where(letters, np.clip(p[np.arange(len(p)), best], 0, 1), 0.0)
 
@@ -179,7 +177,8 @@ def predict(docs: DataFrame, model: ByteTagger | None, id_col: str = "doc_id", t
     """
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, buf, offsets in text_blocks(batches, "text"):
-            lang, score = best_language(model, batch, buf, offsets)
+            letters = np.array(batch.column("has_letter").to_pylist(), bool)
+            lang, score = best_language(model, letters, buf, offsets)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lang, pa.string()), pa.array(score)],
                                              ["doc_id", "lang_pred", "score"])
 
@@ -191,18 +190,22 @@ def predict(docs: DataFrame, model: ByteTagger | None, id_col: str = "doc_id", t
 
 def keep_determined(docs: DataFrame, model: ByteTagger | None, text_col: str = "text",
                     lang_col: str = "lang") -> DataFrame:
-    """The rows whose text has a language, all columns kept; a missing language is filled with the predicted one."""
-    names = docs.columns
+    """The rows whose text has a language, all columns kept; a missing language is filled with the predicted one.
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Rows with a null text or one without a letter go.  Only texts without a known
+    language pass through the model; without a model these go too.  Repeated rows
+    stay as they are.
+    """
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, buf, offsets in text_blocks(batches, text_col):
-            lang, _ = best_language(model, batch, buf, offsets)
-            columns = {name: batch.column(name) for name in names}
-            columns[lang_col] = pc.coalesce(columns[lang_col], pa.array(lang, pa.string()))
-            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns)).filter(
-                pa.array(lang != UNDETERMINED, pa.bool_()))
-
-    return docs.withColumn("has_letter", F.col(text_col).rlike(r"\p{L}")).mapInArrow(keep, docs.schema)
+            lang, _ = best_language(model, np.ones(batch.num_rows, bool), buf, offsets)
+            at = batch.schema.get_field_index(lang_col)
+            columns = [pa.array(lang, pa.string()) if i == at else column for i, column in enumerate(batch.columns)]
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names).filter(pa.array(lang != UNDETERMINED, pa.bool_()))
+
+    worded = docs.filter(F.col(text_col).rlike(r"\p{L}"))
+    unknown = worded.filter(F.col(lang_col).isNull()).mapInArrow(fill, docs.schema)
+    return worded.filter(F.col(lang_col).isNotNull()).unionByName(unknown)
 
 
 def run_languages(spark: SparkSession, root: str) -> DataFrame:

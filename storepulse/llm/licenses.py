@@ -10,6 +10,7 @@ nearest ancestor directory.
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files as package_files
 
 from pyspark.sql import Column, DataFrame
@@ -70,9 +71,14 @@ HEADERS = [(licence, header.format(*words)) for licence, *words in [
 
 
 def full_texts() -> list[tuple[str, str]]:
-    """Name and full text of each licence kept with this package."""
+    """Name and full text of each licence kept with this package, and of AGPL-3.0.
+
+    AGPL-3.0 is nearly GPL-3.0 under its own name, so its text is made from that one.
+    """
     folder = package_files("storepulse.llm") / "licence_texts"
-    return sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in folder.iterdir())
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in folder.iterdir()}
+    texts["AGPL-3.0"] = re.sub("(?i)(gnu)(?= general public)", r"\1 Affero", texts["GPL-3.0"])
+    return sorted(texts.items())
 
 
 def terms(text: Column) -> Column:

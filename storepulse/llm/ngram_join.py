@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from storepulse.llm.common import broadcast_if_small, read_documents, saved, text_blocks, text_or_empty
 from storepulse.llm.components import connected_components
+from storepulse.llm.exact_dedup import drop_duplicates
 from storepulse.llm.spans import mixed, word_ngrams
 
 WORDS = 5
@@ -116,7 +117,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words: int
     consecutive words (lower-cased; letters and digits, or single characters of
     scripts without spaces) is at least ``similarity``; rows joined by a chain of links share a class.  Returns
     doc_id, class_id (the smallest doc_id of the class), n_links (rows linked
-    with this one, copies included) and text_key.  Shorter texts have one
+    with this one, copies included), and hashes of this row's text (text_key) and of
+    that of the class's first row (class_key).  Shorter texts have one
     n-gram of all their words; texts without words, null ones too, have equal
     (empty) sets and form one class.  An empty table gives no rows.
     """
@@ -137,9 +139,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words: int
     keyed = _keyed(docs, id_col, text_col)
     id_type = keyed.schema["doc_id"].dataType.simpleString()
     signed = saved(keyed.mapInArrow(sign, f"doc_id {id_type}, text_key long, set_key binary, bands array<long>"))
-    classes = saved(signed.groupBy("set_key").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
-        .withColumn("node", F.monotonically_increasing_id()))
+    first = F.min(F.struct("doc_id", "text_key")).alias("first")
+    classes = saved(signed.groupBy("set_key").agg(first, F.count("*").alias("copies"), F.first("bands").alias("bands"))
+                    .select("set_key", F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key"),
+                            "copies", "bands", F.monotonically_increasing_id().alias("node")))
 
     meets = classes.select("node", F.explode("bands").alias("band"))
     leaders = meets.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("n")).filter("n > 1")
@@ -148,7 +151,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words: int
     members = saved(groups.join(classes.drop("bands"), "node"))
 
     # Full n-gram sets of one document of each class that met another.
-    wanted = members.select(F.col("first_id"), "set_key", "node", "root", "copies")
+    wanted = members.select("first_id", "first_key", "set_key", "node", "root", "copies")
     wanted = broadcast_if_small(wanted, members.count())
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +163,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words: int
                  pa.array([s.tobytes() for s in sets], pa.binary())],
                 ["node", "root", "copies", "grams"]).filter(pa.array(same, pa.bool_()))
 
-    texts = keyed.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id"))).select(
+    is_first = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_key"))
+    texts = keyed.join(wanted, is_first).select(
         "node", "root", "copies", "set_key", "text")
     held = texts.mapInArrow(fetch, "node long, root long, copies long, grams binary")
     # A group of more classes than a block is dealt over pairs of blocks.
@@ -177,23 +181,29 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words: int
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     found = (classes.join(roots, "node", "left").join(counts, "node", "left")
              .withColumn("root", F.coalesce("root", "node")))
-    firsts = found.groupBy("root").agg(F.min("first_id").alias("class_id"))
+    firsts = found.groupBy("root").agg(F.min(F.struct("first_id", "first_key")).alias("first"))
     found = found.join(firsts, "root").select(
-        "set_key", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        "set_key", F.col("first.first_id").alias("class_id"), F.col("first.first_key").alias("class_key"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return signed.select("doc_id", "text_key", "set_key").join(found, "set_key").select(
-        "doc_id", "class_id", "n_links", "text_key")
+        "doc_id", "class_id", "n_links", "text_key", "class_key")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without those whose class holds a smaller id, with all their columns."""
-    found = saved(near_duplicates(docs, id_col=id_col, text_col=text_col)
-                  .filter(~F.col("doc_id").eqNullSafe(F.col("class_id")))
-                  .select(F.col("doc_id").alias("lost_id"), F.col("text_key").alias("lost_key")))
-    lost = broadcast_if_small(found, found.count())
-    return docs.join(lost, docs[id_col].eqNullSafe(lost.lost_id)
+    """One row of each class, with all its columns: that of the smallest id, ties to the smaller hash of the text.
+
+    A null id is the smallest.  Of rows that repeat both id and text one stays.
+    """
+    found = saved(near_duplicates(docs, id_col=id_col, text_col=text_col).withColumn(
+        "stays", F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("text_key") == F.col("class_key"))))
+    lost = found.filter("not stays").select(F.col("doc_id").alias("lost_id"), F.col("text_key").alias("lost_key"))
+    lost = broadcast_if_small(lost, lost.count())
+    kept = docs.join(lost, docs[id_col].eqNullSafe(lost.lost_id)
                      & (F.xxhash64(text_or_empty(text_col)) == lost.lost_key), "left_anti")
+    twice = found.filter("stays").groupBy("doc_id", "text_key").count().filter("count > 1")
+    return kept if twice.isEmpty() else drop_duplicates(kept, id_col, text_col)
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its class of near copies and its number of links."""
-    return near_duplicates(read_documents(spark, root)).drop("text_key")
+    return near_duplicates(read_documents(spark, root)).drop("text_key", "class_key")

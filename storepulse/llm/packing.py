@@ -107,42 +107,48 @@ def byte_level_encoder(vocabulary: str) -> ChunkEncoder:
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, id_col: str = "doc_id",
-                     text_col: str = "text") -> DataFrame:
-    """doc_id, piece, start, length, ids_crc32 of every document's ids, closed by END_OF_TEXT_ID."""
+                     text_col: str = "text", with_ids: bool = False) -> DataFrame:
+    """doc_id, piece, start, length, ids_crc32 and, if wanted, token_ids of every document's ids, closed by END_OF_TEXT_ID."""
     vocabulary = read_vocabulary(tokenizer_file)
 
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_level_encoder(vocabulary)
         for batch, buf, offsets in text_blocks(batches, "text"):
             ids, bounds = encoder.encode_block(buf, offsets)
-            row, parts = [], []
+            row, parts, tokens = [], [], []
             for i in range(batch.num_rows):
                 own = np.append(ids[bounds[i]:bounds[i + 1]], END_OF_TEXT_ID).astype("<u4")
                 for k, (start, length) in enumerate(cut_pieces(len(own), capacity)):
                     row.append(i)
                     parts.append((k, start, length, zlib.crc32(own[start:start + length].tobytes())))
+                    if with_ids:
+                        tokens.append(own[start:start + length].astype(np.int32))
             k, start, length, crc = np.array(parts, np.int64).reshape(-1, 4).T
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array(k.astype(np.int32)), pa.array(start),
-                 pa.array(length), pa.array(crc)], ["doc_id", "piece", "start", "length", "ids_crc32"])
+            columns = {"doc_id": batch.column("doc_id").take(pa.array(row, pa.int64())), "piece": pa.array(k.astype(np.int32)),
+                       "start": pa.array(start), "length": pa.array(length), "ids_crc32": pa.array(crc)}
+            if with_ids:
+                columns["token_ids"] = pa.array(tokens, pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(cut_up, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long")
+    return rows.mapInArrow(cut_up, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long"
+                           + ", token_ids array<int>" * with_ids)
 
 
 def pack(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, id_col: str = "doc_id",
-         text_col: str = "text") -> DataFrame:
+         text_col: str = "text", with_ids: bool = False) -> DataFrame:
     """Place every token of every document in a sequence of at most ``capacity`` tokens.
 
     Only documents longer than ``capacity`` are cut; full pieces fill sequences
     of their own, and all others are packed in groups of about GROUP_PIECES.  A
     null text is empty: its one token is END_OF_TEXT_ID.  Repeated rows are
     packed each.  Returns doc_id, piece, start, length, ids_crc32, sequence_id,
-    offset.
+    offset; ``with_ids`` adds token_ids, the tokens to train on.
     """
-    pieces = saved(tokenised_pieces(docs, tokenizer_file, capacity, id_col, text_col)
-                   .withColumn("row", F.monotonically_increasing_id()))
+    whole = saved(tokenised_pieces(docs, tokenizer_file, capacity, id_col, text_col, with_ids)
+                  .withColumn("row", F.monotonically_increasing_id()))
+    pieces = whole.drop("token_ids")
     full = pieces.filter(F.col("length") == capacity).select(
         "*", (-1 - F.col("row")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     short = pieces.filter(F.col("length") < capacity)
@@ -155,7 +161,10 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS,
 
     placed = (short.withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups))).groupBy("group")
               .applyInPandas(place, full.schema))
-    return full.unionByName(placed).drop("row")
+    found = full.unionByName(placed)
+    if with_ids:
+        found = found.join(whole.select(F.col("row").alias("row"), F.col("token_ids").alias("token_ids")), "row")
+    return found.drop("row")
 
 
 def run_packing(spark: SparkSession, root: str) -> DataFrame:

@@ -28,6 +28,9 @@ SAMPLE_TEXTS = 3000
 SAMPLE_CHARS = 1000
 # Parts (runs of letters and digits) that one entity may have.
 MAX_PARTS = 8
+# The field learns from zones of up to so many parts, and from so many of the commonest kinds of zones.
+TRAINED_PARTS = 4 * MAX_PARTS
+TRAINED_ZONES = 400
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -74,18 +77,24 @@ def certain_spans(text: str) -> list[Span]:
     return found
 
 
+def address_start(text: str, at: int, least: int = 0) -> int:
+    """Where the characters begin that can belong to an address and end at ``at``."""
+    while at > least and _AROUND.match(text, at - 1):
+        at -= 1
+    return at
+
+
 def zones(text: str) -> Iterator[tuple[int, int]]:
     """Stretches that may hold entities: numbers of four digits or more, and addresses around an @."""
     for m in _NUMBER.finditer(text):
         if m.end() - m.start() >= 7:
             yield m.span()
-    at = text.find("@")
+    at, done = text.find("@"), 0
     while at >= 0:
-        start, end = at, at + 1
-        while start and at - start < 64 and _AROUND.match(text, start - 1):
-            start -= 1
-        while end < len(text) and end - at < 255 and _AROUND.match(text, end):
+        start, end = address_start(text, at, done), at + 1
+        while end < len(text) and _AROUND.match(text, end):
             end += 1
+        done = end
         yield start, end
         at = text.find("@", end)
 
@@ -188,14 +197,18 @@ def zone_shapes(text: str, start: int, end: int) -> tuple[list[tuple[int, int]],
                    for i, (a, _) in enumerate(parts)]
 
 
-def fit_field(texts: list[str], epochs: int = 30, rate: float = 0.3) -> SegmentField:
-    """Learn from the certain spans of ``texts``; zones alike in all features count once, weighted."""
+def fit_field(texts: list[str], epochs: int = 30, rate: float = 0.3, trained_parts: int = TRAINED_PARTS,
+              trained_zones: int = TRAINED_ZONES) -> SegmentField:
+    """Learn from the certain spans of ``texts``; zones alike in all features count once, weighted.
+
+    ``trained_parts`` and ``trained_zones`` bound what is learned from, not where spans are found.
+    """
     seen: Counter = Counter()
     for text in texts:
         certain = certain_spans(text)
         for start, end in zones(text):
             parts, shapes = zone_shapes(text, start, end)
-            if not 0 < len(parts) <= 4 * MAX_PARTS:
+            if not 0 < len(parts) <= trained_parts:
                 continue
             truth, at = [], 0
             while at < len(parts):
@@ -208,7 +221,7 @@ def fit_field(texts: list[str], epochs: int = 30, rate: float = 0.3) -> SegmentF
     field = SegmentField(np.zeros((FEATURES, OTHER + 1)), np.zeros((OTHER + 1, OTHER + 1)))
     field.span[:, OTHER] = 0.5  # without evidence a span is no entity
     field.span[range(IMPOSSIBLE, FEATURES), range(OTHER)] = -1000
-    examples = seen.most_common(400)
+    examples = seen.most_common(trained_zones)
     weights = np.sqrt([n for _, n in examples])
     for epoch in range(epochs if examples else 0):
         span, follow = -0.01 * field.span, -0.01 * field.follow
@@ -270,10 +283,15 @@ def detect(docs: DataFrame, field: SegmentField, id_col: str = "doc_id", text_co
 
 
 def redact_text(text: str, field: SegmentField) -> str:
-    """``text`` with every span replaced by its kind in angle brackets; overlapping spans become one."""
+    """``text`` with every span replaced by its kind in angle brackets; overlapping spans become one.
+
+    An e-mail address goes with all letters before it, also those that the fixed pattern does not know.
+    """
     certain, added = find_spans(text, field)
     out, at = [], 0
     for start, end, kind in sorted((s, e, k) for k, s, e in certain + added):
+        if KINDS[kind] == "email":
+            start = address_start(text, start, at)
         if start >= at:
             out += [text[at:start], f"<{KINDS[kind].upper()}>"]
         at = max(at, end)

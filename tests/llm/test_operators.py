@@ -73,6 +73,12 @@ def test_near_copies_without_spaces(spark):
     assert {r.doc_id: r.class_id for r in found.collect()} == {1: 1, 2: 1, 3: 3}
 
 
+def test_one_near_copy_stays_without_ids(spark):
+    rows = [(None, LONG * 3 + f"end{i}", "x") for i in range(30)] + [(4, LONG[::-1], "y")] * 3 + [(None, "other words", "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, class_id string")
+    assert sorted(r.class_id for r in ngram_join.drop_near_duplicates(docs).collect()) == ["x", "y", "z"]
+
+
 def test_repeated_passages_match_brute_force(docs):
     first: dict[bytes, int] = {}
     texts = [(-1 if i is None else i, (t or "").encode()) for i, t, *_ in ROWS]
@@ -111,6 +117,15 @@ def test_packing_places_every_token_once(docs):
     assert rows[rows.doc_id == 1].ids_crc32.tolist() == [zlib.crc32(ids.tobytes())]
 
 
+def test_packed_ids_are_those_of_the_texts(docs):
+    path = tokenizer(packing.TOKENIZER_FILE)
+    known = Tokenizer.from_file(path)
+    rows = packing.pack(docs, path, with_ids=True).toPandas().sort_values(["doc_id", "piece"])
+    assert all(zlib.crc32(np.array(r.token_ids, "<u4").tobytes()) == r.ids_crc32 for r in rows.itertuples())
+    ids = [t for own in rows[rows.doc_id == 7].token_ids for t in own]
+    assert ids == known.encode(ROWS[7][1], add_special_tokens=False).ids + [0]
+
+
 def test_two_pieces_replace_one_for_a_tighter_fit():
     bins, _ = packing.best_two_fit(np.array([6, 3, 2, 2, 7]), 10)
     assert bins.max() == 1
@@ -126,6 +141,33 @@ def test_personal_data():
     assert pii.find_spans("", field) == ([], [])
 
 
+def test_certain_spans_equal_the_patterns():
+    rng = np.random.default_rng(4)
+    parts = ["a", "B.c", "@", ".", "-", " ", "  ", "(", ")", "+", "+4", "1", "25", "256", "4111", "1111", "0", "x_y", "\u00f6", "\n", "10.0.0.1"]
+
+    def plain(text):
+        found = []
+        for kind, pattern in enumerate((r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+                                        r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]")):
+            for m in re.finditer(pattern, text):
+                digits = [int(d) for d in m[0] if d in "0123456789"]
+                doubled = [sum(divmod(2 * d, 10)) if i % 2 else d for i, d in enumerate(digits[::-1])]
+                if (True, all(int(p) <= 255 for p in m[0].split(".")) if kind == 1 else None,
+                        13 <= len(digits) <= 19 and sum(doubled) % 10 == 0, 9 <= len(digits) <= 15)[kind]:
+                    found.append((kind, *m.span()))
+        return found
+
+    for _ in range(4000):
+        text = "".join(rng.choice(parts, rng.integers(1, 25)))
+        assert pii.certain_spans(text) == plain(text), text
+
+
+def test_whole_addresses_are_redacted():
+    field = pii.fit_field([])
+    for local in ("a" * 100, "j\u00f6rg.doe", ".".join("abcdefghijkl")):
+        assert pii.redact_text(f"to {local}@example.org.", field) == "to <EMAIL>."
+
+
 def test_personal_data_keeps_rows_and_columns(docs):
     field = pii.train_on(docs)
     assert pii.redact(docs, field).columns == docs.columns
@@ -149,7 +191,9 @@ def test_language_of_odd_rows(docs):
     model = language.train_on(docs)
     got = {r.doc_id: r.lang_pred for r in language.predict(docs, model).collect()}
     assert got[4] == got[5] == got[8] == "und" and got[7] in ("en", "fr")
-    assert language.keep_determined(docs, model).count() == 6
+    named = docs.withColumn("has_letter", F.lit("clash"))
+    kept = language.keep_determined(named, model)
+    assert kept.columns == named.columns and {r.doc_id: r.lang for r in kept.collect()}[3] in ("en", "fr") and kept.count() == 6
 
 
 def test_quality_of_held_out_documents(spark, sf_mid):
