@@ -24,7 +24,7 @@ from storepulse.sinks.reports import (
     ranked_order, read_keyed_json, tab_line, write_keyed_json, write_merged_csv, write_text_report)
 from storepulse.sources.landing import (
     ACTIVITY_HEADER, TRANSACTIONS_HEADER, has_width, is_header, of_kind, parse_activity, parse_catalog,
-    parse_transactions, quoted_fields)
+    parse_transactions, quoted_fields, read_numbered_lines)
 from storepulse.sources.tables import Store
 
 ACTIVITY_OUT = ["file_name", "line_no", "log_id", "user_id", "activity_type", "product_id",
@@ -71,6 +71,26 @@ def write_ingest(parsed: DataFrame, clean_path: str, quarantine_path: str,
     return parsed
 
 
+def history_load(spark: SparkSession, activity: str, transactions: str, out: str) -> DataFrame:
+    """Load one large CSV file per kind into the typed tables ``out``/activity and ``out``/transactions.
+
+    Each table is written once, parted into quality=clean and quality=bad; bad rows
+    keep their reason and text.  Returns all bad lines with their kind and their
+    number in the file.  However a file is split for reading, the result is the same.
+    """
+    found = []
+    for kind, path, parse, columns in (("activity", activity, parse_activity, ACTIVITY_OUT),
+                                       ("transactions", transactions, parse_transactions, TRANSACTIONS_OUT)):
+        lines = read_numbered_lines(spark, path).select(F.lit(f"landing/{kind}/").alias("file_name"), "line_no", "line")
+        bad = F.col("issue").isNotNull()
+        rows = parse(lines).select(*columns[1:], "issue", F.when(bad, strip_cr(F.col("line"))).alias("line"),
+                                   F.when(bad, "bad").otherwise("clean").alias("quality"))
+        rows.write.mode("errorifexists").partitionBy("quality").parquet(f"{out}/{kind}")
+        held = spark.read.schema(rows.schema).parquet(f"{out}/{kind}")
+        found.append(held.where("quality = 'bad'").select(F.lit(kind).alias("kind"), "line_no", "issue", "line"))
+    return found[0].unionByName(found[1])
+
+
 def catalog_ingest(landing: DataFrame) -> DataFrame:
     """One current row per product from landed catalog files; the last line wins.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.text import field, nonempty, split_plain, split_quoted, strip_cr
@@ -23,40 +23,49 @@ ACTIVITY_FIELDS = ["log_id", "user_id", "activity_type", "product_id"]
 TRANSACTION_FIELDS = ["transaction_id", "user_id", "category", "product_id"]
 
 
+def read_numbered_lines(spark: SparkSession, path: str, **options) -> DataFrame:
+    """(path, line_no, line) of text files of any size, numbered from 1 in each file.
+
+    Only a line feed ends a line.  Files are read in splits, so that many tasks
+    share a large one.  A first pass counts the lines of every split; a line's
+    number is its place in its split after all lines of the file's earlier splits.
+    """
+    # Within a partition ids rise by one, and a split's lines stand together.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    lines = (spark.read.text(path, lineSep="\n", **options)
+             .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
+                     F.col("value").alias("line")).withColumn("place", place))
+    splits = lines.groupBy("path", "split").agg(F.count(F.lit(1)).alias("lines"), F.min("place").alias("first"))
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("path", "split", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    return lines.join(starts, ["path", "split"]).select("path", (F.col("place") + F.col("shift") + 1).alias("line_no"), "line")
+
+
 def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     """Raw lines of the CSV files under ``root``/landing as (file_name, line_no, line).
 
-    Each file is read whole and split into numbered lines, which keeps line
-    numbers exact; landed files are small (hundreds of lines), so one file per
-    row is cheap.  file_name is relative to ``root``.
+    file_name is relative to ``root``.
     """
-    base = root.rstrip("/")
-    files = (spark.read.text(base + "/landing", wholetext=True, recursiveFileLookup=True,
-                             pathGlobFilter="*.csv")
-             .select(F.col("_metadata.file_path").alias("path"), "value"))
-    rel = F.regexp_extract(F.col("path"), r"(landing/.*)$", 1)
-    lines = files.select(rel.alias("file_name"), F.posexplode(file_lines(F.col("value"))))
-    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"),
-                        F.col("col").alias("line"))
+    lines = read_numbered_lines(spark, root.rstrip("/") + "/landing", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    return lines.select(F.regexp_extract("path", r"(landing/.*)$", 1).alias("file_name"), "line_no", "line")
 
 
 def read_plain_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Lines of ordinary CSV files, one path (file, folder or pattern) per kind, as landed lines.
 
-    Kinds are 'activity', 'transactions' and 'catalog'.  Activity and
-    transaction files are read in splits, whatever their size, and their lines
-    have no numbers; only the catalog's lines are ordered and so numbered.
+    Kinds are 'activity', 'transactions' and 'catalog'.  Only the catalog's lines
+    are ordered and so numbered; the others are read in a single pass.
     """
     parts = []
     for kind, path in paths.items():
-        name = F.concat(F.lit(f"landing/{kind}/"), F.col("_metadata.file_name")).alias("file_name")
+        name = F.lit(f"landing/{kind}/")
         if kind == "catalog":
-            lines = spark.read.text(path, wholetext=True).select(name, F.posexplode(file_lines(F.col("value"))))
-            parts.append(lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"),
-                                      F.col("col").alias("line")))
+            parts.append(read_numbered_lines(spark, path).select(
+                F.concat(name, F.regexp_extract("path", "[^/]*$", 0)).alias("file_name"), "line_no", "line"))
         else:
-            parts.append(spark.read.text(path, lineSep="\n")
-                         .select(name, F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line")))
+            parts.append(spark.read.text(path, lineSep="\n").select(
+                F.concat(name, F.col("_metadata.file_name")).alias("file_name"), F.lit(None).cast("long").alias("line_no"),
+                F.col("value").alias("line")))
     return reduce(DataFrame.unionByName, parts)
 
 

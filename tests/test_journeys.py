@@ -1,4 +1,4 @@
-"""Journeys, baskets and the daily facts against their SQL, and edge cases on small rows."""
+"""Journeys, baskets, daily facts and repairs against their SQL, and edge cases on small rows."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from storepulse.plans import baskets, journeys, mart
+from storepulse.plans import baskets, journeys, mart, repairs
 from storepulse.session import run_folder
 from storepulse.sources.tables import ACTIVITY_SCHEMA, TRANSACTIONS_SCHEMA, Store
 from tests.compare import check_against_sql
@@ -20,6 +20,8 @@ CASES = {
     "cohort_retention": (baskets.run_cohort_retention, baskets.COHORT_RETENTION_SQL),
     "daily_product_mart": (mart.run_daily_product_mart, mart.DAILY_PRODUCT_MART_SQL),
     "purchase_reconciliation": (mart.run_purchase_reconciliation, mart.PURCHASE_RECONCILIATION_SQL),
+    "sales_category_repair_job": (repairs.run_sales_category_repair_job, repairs.SALES_CATEGORY_REPAIR_SQL),
+    "daily_revenue_restatements": (repairs.run_daily_revenue_restatements, repairs.DAILY_REVENUE_RESTATEMENTS_SQL),
 }
 
 
@@ -79,3 +81,10 @@ def test_counterparts_that_differ_are_written(spark, sf_small):
     written = spark.read.parquet(out).agg(F.sum(F.expr("greatest(purchase_actions - sales, 0)")),
                                           F.sum(F.expr("greatest(sales - purchase_actions, 0)"))).first()
     assert tuple(total) == tuple(written)
+
+
+def test_a_second_repair_changes_nothing(spark, sf_small):
+    store = Store(spark, sf_small)
+    once = repairs.repaired_sales(store.transactions, store.catalog).drop("repair")
+    again = repairs.repaired_sales(once, store.catalog)
+    assert again.where("repair in ('spelling', 'filled')").count() == 0 and again.count() == once.count()

@@ -69,3 +69,25 @@ def test_reports_are_written_in_order(spark, landing):
     text = [r.value for r in spark.read.text(out).collect()]
     want = sorted(ref.peak_hour_job(lines))
     assert text == [f"{c}\tMost Popular Hour: {h} with {n} purchases" for c, h, n in want]
+
+
+def test_history_files_read_in_splits(spark, landing):
+    from storepulse.session import run_folder
+    df, lines = landing
+    folder = run_folder(spark, "test_history")
+    whole = {}
+    for kind in ("activity", "transactions"):
+        whole[kind] = sorted(ref.of_kind(lines, kind), key=lambda r: (r["file_name"], r["line_no"]))
+        (df.where(df.file_name.startswith(f"landing/{kind}/")).repartition(1).sortWithinPartitions("file_name", "line_no")
+         .select("line").write.text(f"{folder}/{kind}"))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        got = landed.history_load(spark, folder + "/activity", folder + "/transactions", folder + "/out").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    want = []
+    for kind, parse in (("activity", ref.activity_ingest), ("transactions", ref.transactions_ingest)):
+        numbered = [{"file_name": f"landing/{kind}/", "line_no": n, "line": r["line"]} for n, r in enumerate(whole[kind], 1)]
+        want += [(kind, row[1], row[-1], ref.strip_cr(numbered[row[1] - 1]["line"])) for row in parse(numbered) if row[-1]]
+    assert sorted(map(tuple, got)) == sorted(want)

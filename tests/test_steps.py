@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from storepulse.plans import conversion, revenue, steps
+from storepulse.plans import conversion, revenue, steps, timeofday
 from storepulse.sources.tables import Store
+from tests import landed_rules as rules
 from tests.compare import check_against_sql
 from tests.conftest import duck
 
@@ -92,3 +93,35 @@ def test_unbounded_report_is_ordered_across_part_files(spark, sf_mid):
         with open(part, encoding="utf-8") as f:
             keys += [line.split("\t")[0] for line in f.read().splitlines()]
     assert keys == sorted(keys) and len(keys) == conv.count()
+
+
+def test_line_steps_equal_the_rules(spark, sf_mid):
+    lines = [r.asDict() for r in Store(spark, sf_mid).landing.collect()]
+    acts, txns = rules.of_kind(lines, "activity"), rules.of_kind(lines, "transactions")
+    key = lambda r: (r["file_name"], r["line_no"])
+    got = {(r.file_name, r.line_no): tuple(r)[2:] for r in steps.run_project_fields(spark, sf_mid).collect()}
+    assert got == {key(r): tuple(rules.get(rules.quoted(r["line"]), i) for i in range(1, 5)) for r in acts}
+    is_header = lambda r: rules.get(rules.quoted(r["line"]), 1) in ("LogID", "TransactionID")
+    got = {(r.file_name, r.line_no) for r in steps.run_filter_header_rows(spark, sf_mid).collect()}
+    assert got == {key(r) for r in acts + txns if not is_header(r)}
+    for least, most in ((7, 7), (6, None), (2, 4)):
+        got = {(r.file_name, r.line_no): r.fields for r in steps.run_filter_field_count(spark, sf_mid, least, most).collect()}
+        fields = {key(r): rules.quoted(r["line"]) for r in txns if not is_header(r)}
+        assert got == {k: fs for k, fs in fields.items() if least <= len(fs) <= (most or 99)}
+    got = {(r.file_name, r.line_no) for r in steps.run_filter_parsable(spark, sf_mid).collect()}
+    assert got == {r[:2] for r in rules.transactions_ingest(lines) if r[7] is not None and r[8] is not None}
+
+
+def test_sorted_products_and_report_lines(spark, sf_small):
+    s = Store(spark, sf_small)
+    products = sorted(conversion.product_conversion(s.activity, s.transactions).collect(), key=lambda r: str(r.product_id))
+    assert steps.run_sort_by_key(spark, sf_small).collect() == products
+    got = steps.run_fn_report_line(spark, sf_small).groupBy("report").agg(F.sort_array(F.collect_list("line"))).collect()
+    got = dict(map(tuple, got))
+    assert got["conversion"] == sorted(
+        f"{r.product_id}\t{r.category or ''}, ConversionRate: {r.conversion_rate}, CumulativeRevenue: {r.total_revenue}" for r in products)
+    users = s.activity.where("user_id is not null").groupBy("user_id").count().collect()
+    assert got["engagement"] == sorted(f"{r.user_id}\t{r['count']}" for r in users)
+    peaks = timeofday.category_peak_hour(s.transactions).collect()
+    assert got["time_of_day"] == sorted(
+        f"{r.category}\tMost Popular Hour: {r.peak_hour} with {r.purchases} purchases" for r in peaks)
