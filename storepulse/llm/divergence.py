@@ -12,7 +12,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storepulse.llm.common import read_documents, saved
+from storepulse.llm.common import broadcast_if_small, read_documents, saved
 from storepulse.llm.exact_dedup import ascii_lower
 
 # What stands between terms: all ASCII characters but letters.
@@ -35,28 +35,27 @@ def divergence(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), p + q)
 
 
-def term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """(lang, source, term, count) of the terms that ``min_documents`` documents of their language have.
+def term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
+    """(group, index, documents, count) of each group's terms, and (index, term) of all terms.
 
-    One CountVectorizer serves all languages: a term frequent in one of them is
-    frequent in all documents, and the vectors then tell in how many documents of
-    each language it stands.  The empty term around separators is no term; a few
-    documents of it alone keep the vocabulary from being empty.
+    ``docs`` hold group and text.  One CountVectorizer serves all languages: a term
+    that ``min_documents`` documents of a language have, so many of all documents
+    have.  The empty term around separators is no term; a few documents of it alone
+    keep the vocabulary from being empty.
     """
     spark = docs.sparkSession
-    cut = docs.select("lang", "source", F.split(ascii_lower(F.col("text")), SEPARATORS).alias("terms"))
+    cut = docs.select("group", F.split(ascii_lower(F.col("text")), SEPARATORS).alias("terms"))
     blank = spark.range(min_documents).select(F.array(F.lit("")).alias("terms"))
     model = CountVectorizer(inputCol="terms", outputCol="counts", minDF=float(min_documents),
                             vocabSize=ALL_TERMS).fit(cut.select("terms").unionByName(blank))
-    vocabulary = spark.createDataFrame(list(enumerate(model.vocabulary)), "index int, term string").filter("term != ''")
+    vocabulary = spark.createDataFrame(list(enumerate(model.vocabulary)), "index int, term string")
+    blank_at = model.vocabulary.index("")
     vector = F.unwrap_udt("counts")
     entries = F.explode(F.arrays_zip(vector["indices"].alias("index"), vector["values"].alias("count")))
-    sums = saved(model.transform(cut).select("lang", "source", entries.alias("entry"))
-                 .groupBy("lang", "source", F.col("entry.index").alias("index"))
-                 .agg(F.sum("entry.count").cast("long").alias("count"), F.count("*").alias("documents")))
-    kept = sums.groupBy("lang", "index").agg(F.sum("documents").alias("documents")).filter(F.col("documents") >= min_documents)
-    return (sums.drop("documents").join(kept.select("lang", "index"), ["lang", "index"]).join(vocabulary, "index")
-            .select("lang", "source", "term", "count"))
+    sums = (model.transform(cut).select("group", entries.alias("entry"))
+            .select("group", "entry.index", "entry.count").filter(F.col("index") != blank_at)
+            .groupBy("group", "index").agg(F.sum("count").cast("long").alias("count"), F.count("*").alias("documents")))
+    return sums, vocabulary
 
 
 def audit(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms: int = TOP_TERMS) -> DataFrame:
@@ -64,78 +63,76 @@ def audit(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms: int =
 
     Returns lang, source, part, item, value, rank.  Part 'pair' has a row for
     each other source, its value the divergence summed over the language's kept
-    terms.  Part 'term' has the ``top_terms`` terms that the group uses more than
-    its language does.  Higher values rank first, then smaller items.
+    terms, those that ``min_documents`` of its documents have.  Part 'term' has the
+    ``top_terms`` terms that the group uses more than its language does.  Higher
+    values rank first, then smaller items.
 
     Null text, lang and source count as empty, and repeated rows count each.  A
     group without terms has pairs all the same; a language of one source has
     none.  An empty table gives no rows.
     """
     rows = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = saved(term_counts(rows, min_documents))
-    in_lang = saved(counts.groupBy("lang", "term").agg(F.sum("count").alias("lang_count")))
-    langs = in_lang.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_count").alias("lang_total"))
-    totals = counts.groupBy("lang", "source").agg(F.sum("count").alias("total"))
+    # Groups and languages go by number; a language has the least number of its groups.
+    names = saved(rows.select("lang", "source").distinct().withColumn("group", F.monotonically_increasing_id()))
+    names = saved(names.withColumn("tongue", F.min("group").over(Window.partitionBy("lang"))))
+    small = names.count()
+    sums, vocabulary = term_counts(rows.join(broadcast_if_small(names, small), ["lang", "source"]).select("group", "text"),
+                                   min_documents)
+    sums = saved(sums.join(broadcast_if_small(names.select("group", "tongue"), small), "group"))
+    kept = (sums.groupBy("tongue", "index").agg(F.sum("documents").alias("documents"), F.sum("count").alias("lang_count"))
+            .filter(F.col("documents") >= min_documents).drop("documents"))
+    counts = saved(sums.drop("documents").join(kept, ["tongue", "index"]))
+
+    langs = kept.groupBy("tongue").agg(F.count("*").alias("terms"), F.sum("lang_count").alias("lang_total"))
+    totals = counts.groupBy("group").agg(F.sum("count").alias("total"))
     zero = F.lit(0).cast("long")
-    groups = (rows.select("lang", "source").distinct().join(totals, ["lang", "source"], "left")
-              .join(langs, "lang", "left")
-              .select("lang", "source", *[F.coalesce(c, zero).alias(c) for c in ("total", "terms", "lang_total")])
+    groups = (names.join(totals, "group", "left").join(langs, "tongue", "left")
+              .select("group", "tongue", *[F.coalesce(c, zero).alias(c) for c in ("total", "terms", "lang_total")])
               # The share of a term that the group does not have.
               .withColumn("base", F.when(F.col("terms") > 0, share(zero, F.col("total"), F.col("terms")))))
     groups = saved(groups)
-    shares = saved(counts.join(groups, ["lang", "source"]).select(
-        "lang", "source", "term", "base", "terms", "lang_total",
-        share(F.col("count"), F.col("total"), F.col("terms")).alias("p")))
-    return _pairs(groups, shares).unionByName(_terms(shares, in_lang, top_terms))
+    shares = saved(counts.join(broadcast_if_small(groups.drop("tongue"), small), "group").select(
+        "group", "tongue", "index", "base", share(F.col("count"), F.col("total"), F.col("terms")).alias("p"),
+        share(F.col("lang_count"), F.col("lang_total"), F.col("terms")).alias("q")))
+
+    others = names.select(F.col("group").alias("other"), F.col("source").alias("item"))
+    pairs = _pairs(groups, shares).join(others, "other").select("group", F.lit("pair").alias("part"), "item", "value")
+    # All terms of the highest values, ties included, then their texts decide.
+    more = shares.filter("p > q").select("group", "index", divergence(F.col("p"), F.col("q")).alias("value"))
+    more = more.withColumn("place", F.rank().over(Window.partitionBy("group").orderBy(F.desc("value"))))
+    terms = (more.filter(F.col("place") <= top_terms).join(vocabulary, "index")
+             .select("group", F.lit("term").alias("part"), F.col("term").alias("item"), "value"))
+    order = Window.partitionBy("group", "part").orderBy(F.desc("value"), "item")
+    ranked = pairs.unionByName(terms).withColumn("rank", F.row_number().over(order))
+    return (ranked.filter((F.col("part") == "pair") | (F.col("rank") <= top_terms)).join(names, "group")
+            .select("lang", "source", "part", "item", "value", "rank"))
 
 
 def _pairs(groups: DataFrame, shares: DataFrame) -> DataFrame:
-    """Divergence of every ordered pair of a language's sources.
+    """(group, other, value): the divergence of every ordered pair of a language's groups.
 
-    A pair's sum starts as if neither source had any term, and is then set right
-    for the terms that the first has, that the second has, and that both have.
+    A pair's sum starts as if neither had any term, and is then set right for the
+    terms that the first has, that the second has, and that both have.
     """
-    def side(frame: DataFrame, mark: str) -> DataFrame:
-        return frame.select("lang", *[F.col(c).alias(c + mark) for c in frame.columns if c != "lang"])
-
-    p, base, q, other_base = F.col("p_a"), F.col("base_a"), F.col("p_b"), F.col("base_b")
-    first, second = side(groups.select("lang", "source", "base", "terms"), "_a"), side(groups.select("lang", "source", "base"), "_b")
-    none = (first.join(second, "lang").filter("source_a != source_b")
-            .select("lang", "source_a", "source_b",
-                    F.coalesce(F.col("terms_a") * divergence(base, other_base), F.lit(0)).alias("value")))
+    p, base, q, other_base = F.col("p"), F.col("base"), F.col("other_p"), F.col("other_base")
+    second = groups.select("tongue", F.col("group").alias("other"), F.col("base").alias("other_base"))
+    apart = F.col("group") != F.col("other")
+    none = (groups.join(second, "tongue").filter(apart)
+            .select("group", "other", F.coalesce(F.col("terms") * divergence(base, other_base), F.lit(0)).alias("value")))
     # Many terms of a group have equal shares.
-    alike = side(shares.groupBy("lang", "source", "base", "p").agg(F.count("*").alias("n")), "_a")
-    one = (alike.join(second, "lang").filter("source_a != source_b")
-           .select("lang", "source_a", "source_b",
-                   (F.col("n_a") * (divergence(p, other_base) - divergence(base, other_base))).alias("value")))
-    flipped = one.select("lang", F.col("source_b").alias("source_a"), F.col("source_a").alias("source_b"), "value")
-    held = shares.select("lang", "source", "term", "base", "p")
-    both = (side(held, "_a").withColumnRenamed("term_a", "term")
-            .join(side(held, "_b").withColumnRenamed("term_b", "term"), ["lang", "term"]).filter("source_a < source_b")
-            .groupBy("lang", "source_a", "source_b")
+    alike = shares.groupBy("tongue", "group", "base", "p").agg(F.count("*").alias("n"))
+    one = (alike.join(second, "tongue").filter(apart)
+           .select("group", "other", (F.col("n") * (divergence(p, other_base) - divergence(base, other_base))).alias("value")))
+    held = shares.select("tongue", "index", F.col("group").alias("other"), F.col("base").alias("other_base"),
+                         F.col("p").alias("other_p"))
+    both = (shares.join(held, ["tongue", "index"]).filter(F.col("group") < F.col("other")).groupBy("group", "other")
             .agg(F.sum(divergence(p, q) - divergence(p, other_base) - divergence(base, q) + divergence(base, other_base))
                  .alias("value")))
-    mirrored = both.select("lang", F.col("source_b").alias("source_a"), F.col("source_a").alias("source_b"), "value")
+    flipped = [part.select(F.col("other").alias("group"), F.col("group").alias("other"), "value") for part in (one, both)]
     pairs = none
-    for part in (one, flipped, both, mirrored):
+    for part in (one, both, *flipped):
         pairs = pairs.unionByName(part)
-    pairs = (pairs.groupBy("lang", F.col("source_a").alias("source"), F.col("source_b").alias("item"))
-             .agg(F.sum("value").alias("value")))
-    return _ranked(pairs.withColumn("part", F.lit("pair")))
-
-
-def _terms(shares: DataFrame, in_lang: DataFrame, top_terms: int) -> DataFrame:
-    """The terms of each group with the highest divergence from a smaller share in the language."""
-    q = share(F.col("lang_count"), F.col("lang_total"), F.col("terms"))
-    found = (shares.join(in_lang, ["lang", "term"]).withColumn("q", q).filter("p > q")
-             .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
-                     divergence(F.col("p"), F.col("q")).alias("value")))
-    return _ranked(found).filter(F.col("rank") <= top_terms)
-
-
-def _ranked(rows: DataFrame) -> DataFrame:
-    order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    return rows.select("lang", "source", "part", "item", "value", F.row_number().over(order).alias("rank"))
+    return pairs.groupBy("group", "other").agg(F.sum("value").alias("value"))
 
 
 def run_audit(spark: SparkSession, root: str) -> DataFrame:
