@@ -173,14 +173,23 @@ def landed_sales_by_product(landing: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("revenue"), F.max("ts").alias("latest")))
 
 
-def landed_product_conversion(landing: DataFrame, sales_by_product: DataFrame | None = None) -> DataFrame:
-    """Per product id text: interactions, sales, rate, revenue, latest sale's category."""
+def landed_interactions(landing: DataFrame) -> DataFrame:
+    """Activity lines per product id text."""
     acts = quoted_fields(landing, "activity")
     acts = acts.where(~is_header(F.col("fields"), ACTIVITY_HEADER) & (F.size("fields") >= 4))
-    interactions = (acts.select(field(F.col("fields"), 4).alias("product_id"))
-                    .where(F.col("product_id") != "")
-                    .groupBy("product_id").agg(F.count(F.lit(1)).alias("interactions")))
+    return (acts.select(field(F.col("fields"), 4).alias("product_id"))
+            .where(F.col("product_id") != "")
+            .groupBy("product_id").agg(F.count(F.lit(1)).alias("interactions")))
+
+
+def landed_product_conversion(landing: DataFrame, sales_by_product: DataFrame | None = None) -> DataFrame:
+    """Per product id text: interactions, sales, rate, revenue, latest sale's category."""
     per_category = sales_by_product if sales_by_product is not None else landed_sales_by_product(landing)
+    return conversion_of(landed_interactions(landing), per_category)
+
+
+def conversion_of(interactions: DataFrame, per_category: DataFrame) -> DataFrame:
+    """The conversion report from interactions per product and sales in groups within (product, category)."""
     per_category = per_category.where(F.col("readable") & (F.col("product_id") != ""))
     latest_key = F.when(F.col("category").isNotNull() & (F.col("category") != ""),
                         F.struct(F.col("latest").isNotNull(), F.col("latest"), F.col("category")))
