@@ -23,7 +23,8 @@ from storepulse.plans.landed import conversion_of
 from storepulse.plans.timeofday import peak_hours
 from storepulse.session import run_folder
 from storepulse.sources.landing import (
-    ACTIVITY_HEADER, TRANSACTIONS_HEADER, has_width, is_header, of_kind, parse_catalog, quoted_fields)
+    ACTIVITY_HEADER, TRANSACTIONS_HEADER, has_width, is_header, landed_name, of_kind, parse_catalog, quoted_fields,
+    read_numbered_lines)
 from storepulse.sources.tables import Store
 
 REPORT_SCHEMA = ("night date, category string, revenue_rank int, product_id string, product_name string, "
@@ -39,6 +40,20 @@ def landed_nights(landing: DataFrame) -> DataFrame:
     return landing.select("file_name").distinct().withColumn("night", date.try_cast("date")).where("night IS NOT NULL")
 
 
+def new_landed_lines(spark: SparkSession, root: str, state: str) -> DataFrame:
+    """The lines of the CSV files under ``root``/landing that no finished run took in; the others are listed, not read."""
+    # A binary file is opened only if its content is asked for.
+    files = (spark.read.format("binaryFile").load(root.rstrip("/") + "/landing", recursiveFileLookup=True, pathGlobFilter="*.csv")
+             .select("path", landed_name(F.col("path"))))
+    taken = read_batches(spark, state + "/*/taken")
+    if taken is not None:
+        files = files.join(taken, "file_name", "left_anti")
+    paths = [r.path for r in files.collect()]
+    if not paths:
+        return spark.createDataFrame([], "file_name string, line_no bigint, line string")
+    return read_numbered_lines(spark, paths).select(landed_name(F.col("path")), "line_no", "line")
+
+
 def activity_counts(lines: DataFrame) -> DataFrame:
     """Activity lines per user (kind 'user') and per product (kind 'product') in one pass.
 

@@ -23,7 +23,7 @@ ACTIVITY_FIELDS = ["log_id", "user_id", "activity_type", "product_id"]
 TRANSACTION_FIELDS = ["transaction_id", "user_id", "category", "product_id"]
 
 
-def read_numbered_lines(spark: SparkSession, path: str, **options) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str | list[str], **options) -> DataFrame:
     """(path, line_no, line) of text files of any size, numbered from 1 in each file.
 
     Only a line feed ends a line.  Files are read in splits, so that many tasks
@@ -47,7 +47,12 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     file_name is relative to ``root``.
     """
     lines = read_numbered_lines(spark, root.rstrip("/") + "/landing", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return lines.select(F.regexp_extract("path", r"(landing/.*)$", 1).alias("file_name"), "line_no", "line")
+    return lines.select(landed_name(F.col("path")), "line_no", "line")
+
+
+def landed_name(path: Column) -> Column:
+    """The file_name of a landed file: its path from landing/ on."""
+    return F.regexp_extract(path, r"(landing/(activity|transactions|catalog)/.*)$", 1).alias("file_name")
 
 
 def read_plain_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:

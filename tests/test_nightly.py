@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from storepulse import cli
 from storepulse.plans import landed, nightly
 from storepulse.session import run_folder
 from storepulse.sources.tables import Store
@@ -68,3 +69,24 @@ def test_odd_files(spark):
     last = got.where(F.col("night") == got.select(F.max("night")).scalar())
     columns = ["category", "product_id", "total_revenue"]
     assert rows(last, *columns) == rows(landed.landed_top_products(landing), *columns)
+
+
+def test_only_new_files_are_read(spark, tmp_path):
+    def land(kind, day, *text):
+        folder = tmp_path / "landing" / kind / f"dt={day}"
+        folder.mkdir(parents=True)
+        (folder / "a.csv").write_text("\n".join(text) + "\n", encoding="utf-8")
+        return folder / "a.csv"
+
+    def totals():
+        cli.run(spark, ["nightly_reports_job", "--landed", str(tmp_path), "--out", state])
+        report = nightly.read_top_products(spark, nightly.current_run(spark, state)).orderBy("night")
+        return [(str(r.night), r.product_name, str(r.total_revenue)) for r in report.collect()]
+
+    state = run_folder(spark, "test_nightly_files")
+    land("catalog", "2026-01-01", "ProductID,ProductName,ProductCategory,Price", "5,Pan,Kitchen,3")
+    first = land("transactions", "2026-01-01", "1,7,x,5,1,2.50,2026-01-01 10:00:00")
+    assert totals() == [("2026-01-01", "Pan", "2.50")]
+    first.write_text("unreadable by now\n", encoding="utf-8")
+    land("transactions", "2026-01-02", "2,7,x,5,1,1.00,2026-01-02 10:00:00")
+    assert totals() == totals() == [("2026-01-01", "Pan", "2.50"), ("2026-01-02", "Pan", "3.50")]
