@@ -278,17 +278,24 @@ def late_row_quarantine(stream: DataFrame, source: str, record_id: str, event_ts
     run_until_caught_up(stream.writeStream.foreachBatch(write), checkpoint)
 
 
+# Size of the landed files that one micro-batch takes.
+BATCH_BYTES = 1 << 30
+
+
 def landed_activity_files(spark: SparkSession, landing_root: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of newly landed activity CSV files as (file_name, line_no, line).
 
     The file source records every file it has taken in its checkpoint, so
     each file is read exactly once across restarts.  Files are read whole and
-    split into numbered lines.
+    split into numbered lines.  A micro-batch takes files of BATCH_BYTES in all,
+    however many they are, or ``files_per_batch`` files.
     """
     reader = (spark.readStream.format("text").option("wholetext", True)
               .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     files = reader.load(landing_root.rstrip("/") + "/landing/activity")
     rel = F.regexp_extract(F.col("_metadata.file_path"), r"(landing/.*)$", 1)
     lines = files.select(rel.alias("file_name"), F.posexplode(file_lines(F.col("value"))))
