@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storepulse.functions.values import activity_kind, whole_seconds
+from storepulse.functions.values import activity_kind, ntz_as_instant, whole_seconds
 from storepulse.operators.asof import last_before
 from storepulse.operators.tables import write_partitioned
 from storepulse.session import run_folder
 from storepulse.sources.tables import Store
 
 SESSION_GAP_MINUTES = 30
+# Rows whose users are put in order in one task; bounds its memory.
+TASK_ROWS = 500_000
 
 
 def sale_last_touch(activity: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -51,36 +53,25 @@ def sessions(activity: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> Dat
     """One row per session: user_id, first_ts, last_ts, reached_cart, reached_purchase.
 
     A row more than ``gap_minutes`` after the user's last one starts a session.
-    Sessions are first built within each day, so that a user with a large share
-    of all rows spreads over tasks.  Only a day's first and last session can go
-    on in another day; those, two a day at most, are then joined per user.
+    Rows of a user within one slot of that length always share a session, so they
+    are first reduced to one row per slot.  A user's rows that are then put in order
+    are as many as the slots of the time covered, however large the user's share is.
     """
     kind = activity_kind(F.col("activity_type"))
-    rows = (activity.select("user_id", "activity_ts", F.to_date("activity_ts").alias("day"),
-                            F.coalesce(kind == "AddToCart", F.lit(False)).alias("cart"),
-                            F.coalesce(kind == "Purchase", F.lit(False)).alias("purchase"))
-            .where(F.col("user_id").isNotNull() & F.col("activity_ts").isNotNull()))
-    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
-
-    def numbered(frame: DataFrame, key: list[str], first: str, last: str) -> DataFrame:
-        """Rows with ``number``, which rises where the pause since the key's row before is longer than the gap."""
-        order = Window.partitionBy(*key).orderBy(first, last)
-        starts = (F.col(first) - F.lag(last).over(order) > gap).cast("int")
-        return frame.withColumn("start", F.coalesce(starts, F.lit(1))).withColumn(
-            "number", F.sum("start").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-
-    spans = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.max("cart").alias("cart"),
-             F.max("purchase").alias("purchase")]
-    slices = ["user_id", "day"]
-    of_day = (numbered(rows, slices, "activity_ts", "activity_ts")
-              .withColumns({"first_ts": F.col("activity_ts"), "last_ts": F.col("activity_ts")})
-              .groupBy(*slices, "number").agg(*spans)
-              .withColumn("is_border", (F.col("number") == 1) | (F.col("number") == F.max("number").over(Window.partitionBy(*slices)))))
-    columns = ["user_id", "first_ts", "last_ts", "cart", "purchase"]
-    joined = (numbered(of_day.where("is_border").select(*columns), ["user_id"], "first_ts", "last_ts")
-              .groupBy("user_id", "number").agg(*spans).select(*columns))
-    return (of_day.where("not is_border").select(*columns).unionByName(joined)
-            .withColumnsRenamed({"cart": "reached_cart", "purchase": "reached_purchase"}))
+    rows = (activity.where(F.col("user_id").isNotNull() & F.col("activity_ts").isNotNull())
+            .select("user_id", "activity_ts", F.coalesce(kind == "AddToCart", F.lit(False)).alias("cart"),
+                    F.coalesce(kind == "Purchase", F.lit(False)).alias("purchase")))
+    slot = F.floor(F.unix_seconds(ntz_as_instant(F.col("activity_ts"))) / (gap_minutes * 60))
+    reached = [F.max("cart").alias("cart"), F.max("purchase").alias("purchase")]
+    slots = rows.groupBy("user_id", slot.alias("slot")).agg(
+        F.min("activity_ts").alias("first_ts"), F.max("activity_ts").alias("last_ts"), *reached)
+    order = Window.partitionBy("user_id").orderBy("first_ts")
+    starts = F.col("first_ts") - F.lag("last_ts").over(order) > F.make_dt_interval(mins=F.lit(gap_minutes))
+    tasks = activity.count() // TASK_ROWS + 1
+    numbered = slots.repartition(tasks, "user_id").withColumn("start", F.coalesce(starts.cast("int"), F.lit(1))).withColumn(
+        "number", F.sum("start").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (numbered.groupBy("user_id", "number").agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), *reached)
+            .select("user_id", "first_ts", "last_ts", F.col("cart").alias("reached_cart"), F.col("purchase").alias("reached_purchase")))
 
 
 def session_funnel(found: DataFrame) -> DataFrame:

@@ -53,6 +53,16 @@ def test_sessions_join_over_midnight(spark):
         (2, at("2026-01-02 00:00"), at("2026-01-02 00:00"), False, False)}
 
 
+def test_sessions_spread_over_tasks_as_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr(journeys, "TASK_ROWS", 5_000)
+    log = spark.range(20_000).selectExpr("id AS log_id", "id % 100 AS user_id", "'Browse' AS activity_type", "1L AS product_id",
+                                         "timestamp_ntz'2026-01-01 00:00:00' + make_dt_interval(0, 0, 0, id * 6) AS activity_ts")
+    found = journeys.sessions(log)
+    assert found.rdd.getNumPartitions() == 5
+    assert {(r.first_ts.minute, (r.last_ts - r.first_ts).total_seconds()) for r in found.collect()} == {
+        (i // 10, 199 * 600.0) for i in range(100)}
+
+
 def test_last_touch_of_an_earlier_day_and_of_the_same_moment(spark):
     log = actions(spark, (1, 1, "Browse", "2026-01-01 10:00"), (2, 1, "AddToCart", "2026-01-01 10:00"),
                   (3, 1, "Browse", "2026-01-05 12:00"), (4, 1, "Purchase", "2026-01-05 11:00"))
