@@ -17,7 +17,7 @@ from storepulse.session import run_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language, and name the language where it is missing."""
+    """Drop documents without a language, and name the language of every other text."""
     return language.keep_determined(docs, language.train_on(docs))
 
 
@@ -37,8 +37,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokens in sequences of a fixed length, each piece with its token ids."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE), with_ids=True)
+    """Place all tokens in sequences of a fixed length and of one language, each piece with its token ids."""
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE), with_ids=True,
+                        lang_col="lang")
 
 
 STAGES = [

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from storepulse.llm.common import among_first, id_fold, read_documents, text_blocks
 
 UNDETERMINED = "und"
+CLEAR = 0.5  # a score above this outweighs the language that a document is labelled with
 # Bounds of the training sample: documents of each language, characters of each.
 SAMPLE_DOCS = 400
 SAMPLE_CHARS = 600
@@ -190,22 +191,25 @@ def predict(docs: DataFrame, model: ByteTagger | None, id_col: str = "doc_id", t
 
 def keep_determined(docs: DataFrame, model: ByteTagger | None, text_col: str = "text",
                     lang_col: str = "lang") -> DataFrame:
-    """The rows whose text has a language, all columns kept; a missing language is filled with the predicted one.
+    """The rows whose text has a language, all columns kept; ``lang_col`` names the language of the text.
 
-    Rows with a null text or one without a letter go.  Only texts without a known
-    language pass through the model; without a model these go too.  Repeated rows
-    stay as they are.
+    Every text passes through the model.  A given language stays unless more than
+    CLEAR of the text's score is another's; a missing one is filled.  Rows with a
+    null text or one without a letter go, and without a model those without a given
+    language too.  Repeated rows stay as they are.
     """
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, buf, offsets in text_blocks(batches, text_col):
-            lang, _ = best_language(model, np.ones(batch.num_rows, bool), buf, offsets)
+            found, score = best_language(model, np.ones(batch.num_rows, bool), buf, offsets)
             at = batch.schema.get_field_index(lang_col)
+            given = np.array(batch.column(at).to_pylist(), object)
+            missing = np.array([g is None for g in given], bool)
+            lang = np.where(missing | (score > CLEAR), found, given)
             columns = [pa.array(lang, pa.string()) if i == at else column for i, column in enumerate(batch.columns)]
-            yield pa.RecordBatch.from_arrays(columns, batch.schema.names).filter(pa.array(lang != UNDETERMINED, pa.bool_()))
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names).filter(
+                pa.array(~missing | (found != UNDETERMINED), pa.bool_()))
 
-    worded = docs.filter(F.col(text_col).rlike(r"\p{L}"))
-    unknown = worded.filter(F.col(lang_col).isNull()).mapInArrow(fill, docs.schema)
-    return worded.filter(F.col(lang_col).isNotNull()).unionByName(unknown)
+    return docs.filter(F.col(text_col).rlike(r"\p{L}")).mapInArrow(name, docs.schema)
 
 
 def run_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse.llm.bpe import byte_characters, read_vocabulary
@@ -107,8 +107,8 @@ def byte_level_encoder(vocabulary: str) -> ChunkEncoder:
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, id_col: str = "doc_id",
-                     text_col: str = "text", with_ids: bool = False) -> DataFrame:
-    """doc_id, piece, start, length, ids_crc32 and, if wanted, token_ids of every document's ids, closed by END_OF_TEXT_ID."""
+                     text_col: str = "text", with_ids: bool = False, lang_col: str | None = None) -> DataFrame:
+    """doc_id, piece, start, length, ids_crc32 and, if wanted, token_ids and lang of every document's ids, closed by END_OF_TEXT_ID."""
     vocabulary = read_vocabulary(tokenizer_file)
 
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,38 +128,50 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUE
                        "start": pa.array(start), "length": pa.array(length), "ids_crc32": pa.array(crc)}
             if with_ids:
                 columns["token_ids"] = pa.array(tokens, pa.list_(pa.int32()))
+            if lang_col:
+                columns["lang"] = batch.column("lang").take(pa.array(row, pa.int64()))
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
+                       *[F.col(c).alias("lang") for c in [lang_col] if c])
     id_type = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(cut_up, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long"
-                           + ", token_ids array<int>" * with_ids)
+                           + ", token_ids array<int>" * with_ids + ", lang string" * bool(lang_col))
 
 
 def pack(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, id_col: str = "doc_id",
-         text_col: str = "text", with_ids: bool = False) -> DataFrame:
+         text_col: str = "text", with_ids: bool = False, lang_col: str | None = None) -> DataFrame:
     """Place every token of every document in a sequence of at most ``capacity`` tokens.
 
     Only documents longer than ``capacity`` are cut; full pieces fill sequences
     of their own, and all others are packed in groups of about GROUP_PIECES.  A
     null text is empty: its one token is END_OF_TEXT_ID.  Repeated rows are
     packed each.  Returns doc_id, piece, start, length, ids_crc32, sequence_id,
-    offset; ``with_ids`` adds token_ids, the tokens to train on.
+    offset; ``with_ids`` adds token_ids, the tokens to train on.  With ``lang_col``
+    each sequence holds documents of one language, which is returned as lang.
     """
-    whole = saved(tokenised_pieces(docs, tokenizer_file, capacity, id_col, text_col, with_ids)
+    whole = saved(tokenised_pieces(docs, tokenizer_file, capacity, id_col, text_col, with_ids, lang_col)
                   .withColumn("row", F.monotonically_increasing_id()))
     pieces = whole.drop("token_ids")
     full = pieces.filter(F.col("length") == capacity).select(
         "*", (-1 - F.col("row")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     short = pieces.filter(F.col("length") < capacity)
-    groups = max(1, round(short.count() / GROUP_PIECES))
+    if lang_col:
+        # Each language has groups of its own, numbered after those of the languages before it.
+        own = F.greatest(F.lit(1), F.round(F.count(F.lit(1)) / GROUP_PIECES)).cast("long")
+        sizes = short.groupBy(F.col("lang").alias("_lang")).agg(own.alias("groups"))
+        before = F.sum("groups").over(Window.orderBy("_lang")) - F.col("groups")
+        short = short.join(sizes.withColumn("first", before), F.col("lang").eqNullSafe(F.col("_lang")))
+        group = F.col("first") + F.pmod(F.xxhash64("row"), F.col("groups"))
+    else:
+        group = F.pmod(F.xxhash64("row"), F.lit(max(1, round(short.count() / GROUP_PIECES))))
 
     def place(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("row", ignore_index=True)
         bins, offsets = best_two_fit(frame.length.to_numpy(), capacity)
         return frame.assign(sequence_id=(frame.group.to_numpy(np.int64) << 40) + bins, offset=offsets).drop(columns="group")
 
-    placed = (short.withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups))).groupBy("group")
+    placed = (short.select(*pieces.columns, group.alias("group")).groupBy("group")
               .applyInPandas(place, full.schema))
     found = full.unionByName(placed)
     if with_ids:

@@ -196,6 +196,21 @@ def test_language_of_odd_rows(docs):
     assert kept.columns == named.columns and {r.doc_id: r.lang for r in kept.collect()}[3] in ("en", "fr") and kept.count() == 6
 
 
+def test_texts_outweigh_wrong_labels(spark):
+    # Invented languages of one repeated word each; the last document is labelled wrongly.
+    rows = [(i, ("aba " if i % 2 else "xyx ") * 30, "a" if i % 2 else "x") for i in range(60)] + [(60, "aba " * 30, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = language.keep_determined(docs, language.train_on(docs.filter("doc_id < 60")))
+    assert {r.doc_id: r.lang for r in kept.collect()} == {i: lang for i, _, lang in rows[:60]} | {60: "a"}
+
+
+def test_sequences_hold_one_language(docs):
+    path = tokenizer(packing.TOKENIZER_FILE)
+    rows = packing.pack(docs, path, with_ids=True, lang_col="lang").toPandas()
+    assert sorted(rows.ids_crc32) == sorted(packing.pack(docs, path).toPandas().ids_crc32)
+    assert rows.groupby("sequence_id").lang.nunique(dropna=False).max() == 1 and rows.lang.nunique() > 1
+
+
 def test_quality_of_held_out_documents(spark, sf_mid):
     rows = quality.run_quality(spark, sf_mid).join(
         quality.read_table(spark, sf_mid, "labels"), "doc_id").filter("held_out").toPandas()
