@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from storepulse.llm.common import among_first, id_fold, read_documents, text_blocks
 
 UNDETERMINED = "und"
-CLEAR = 0.5  # a score above this outweighs the language that a document is labelled with
+CLEAR = 0.9  # a score above this outweighs the language that a document is labelled with
 # Bounds of the training sample: documents of each language, characters of each.
 SAMPLE_DOCS = 400
 SAMPLE_CHARS = 600
