@@ -84,7 +84,8 @@ class ChunkEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
+        # Sorted hashes of the chunks seen, and where in ``bounds`` each has its ids: 16 bytes a chunk.
+        self.known, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def encode_block(self, buf: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,15 +96,16 @@ class ChunkEncoder:
         if len(self.known) > REMEMBERED:
             self.forget()
         hashes, first, which = np.unique(hash_spans(buf, start, end), return_index=True, return_inverse=True)
-        keys = hashes.tolist()
-        new = [i for i, k in enumerate(keys) if k not in self.known]
-        if new:
+        at = np.searchsorted(self.known, hashes)
+        new = np.flatnonzero(np.searchsorted(self.known, hashes, side="right") == at)
+        if len(new):
             raw = buf.tobytes()
             lists = self.encode_texts([raw[start[first[i]]:end[first[i]]].decode("utf-8", "replace") for i in new])
-            self.known.update(zip((keys[i] for i in new), range(len(self.known), len(self.known) + len(new))))
+            self.known, self.places = (np.insert(self.known, at[new], hashes[new]),
+                                       np.insert(self.places, at[new], len(self.known) + np.arange(len(new))))
             self.ids = np.concatenate([self.ids, np.fromiter((t for ids in lists for t in ids), np.int32)])
             self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(ids) for ids in lists])])
-        row = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[which]
+        row = self.places[np.searchsorted(self.known, hashes)][which]
         size = self.bounds[row + 1] - self.bounds[row]
         total = np.concatenate([[0], np.cumsum(size)])
         at = np.arange(total[-1]) + np.repeat(self.bounds[row] - total[:-1], size)

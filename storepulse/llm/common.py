@@ -17,7 +17,7 @@ DOCUMENTS = "documents"
 # Rows up to which one side of a join is sent to every executor.
 BROADCAST_ROWS = 200_000
 # Bytes of text handled at once inside a task.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -12,11 +12,18 @@ _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(size, _BASE, np.uint64), np.full(size, pow(_BASE, -1, 2**64), np.uint64)
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
+_held_powers: list[np.ndarray] = []
+
+
+def _powers(size: int) -> list[np.ndarray]:
+    """Powers of the base and of its inverse, at least ``size`` of each; the longest made so far are kept."""
+    if not _held_powers or len(_held_powers[0]) < size:
+        _held_powers.clear()
+        for base in (_BASE, pow(_BASE, -1, 2**64)):
+            powers = np.full(size, base, np.uint64)
+            powers[0] = 1
+            _held_powers.append(np.cumprod(powers, out=powers))
+    return _held_powers
 
 
 def spans_of(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -39,7 +46,7 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 def prefix_hashes(buf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Prefix sums s of a polynomial, and factors d: (s[b] - s[a]) * d[a] depends on the bytes a to b alone."""
-    up, down = _powers(1 << max(22, int(len(buf)).bit_length()))
+    up, down = _powers(1 << max(20, int(len(buf)).bit_length()))
     sums = np.zeros(len(buf) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[buf] * up[:len(buf)], out=sums[1:])
     return sums, down

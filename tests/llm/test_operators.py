@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import textwrap
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 
 from storepulse.llm import (bpe, exact_dedup, language, licenses, neighbours, ngram_join, packing, pii, quality,
                             suffix_dedup)
+from storepulse.llm.chunks import ChunkEncoder
 from storepulse.llm.common import among_first
 from storepulse.llm.spans import word_spans
 
@@ -311,3 +313,21 @@ def test_sample_filter_keeps_the_least_hashes(spark):
     few = rows.filter(among_first(F.col("pick"), 400, 200_000))
     assert 400 <= few.count() <= 2000
     assert few.orderBy("pick").limit(400).collect() == rows.orderBy("pick").limit(400).collect()
+
+
+def test_encoder_remembers_chunks_in_few_bytes():
+    def block(numbers):
+        text = " ".join(f"w{i}" for i in numbers).encode()
+        return np.frombuffer(text, np.uint8), np.array([0, len(text)])
+
+    encoder = ChunkEncoder(lambda texts: [[int(t.strip()[1:])] for t in texts])
+    encoder.encode_block(*block(range(10)))
+    tracemalloc.start()
+    try:
+        for low in range(0, 200_000, 40_000):
+            encoder.encode_block(*block(range(low, low + 40_000)))
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert encoder.encode_block(*block([7, 199_999, 7, 200_001]))[0].tolist() == [7, 199_999, 7, 200_001]
+    assert held < 48 * 200_000
